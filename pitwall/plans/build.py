@@ -40,16 +40,27 @@ BUILT_TABLES = STAGING_TABLES + DIMENSION_TABLES + MART_TABLES
 
 
 class Build:
-    def __init__(self, tables: Tables):
+    """All built tables over one set of inputs.
+
+    ``raw`` may be a stored raw landing table (see ``pitwall.sources.landing``); by
+    default the current responses are derived from the landed feed tables.
+    """
+
+    def __init__(self, tables: Tables, raw: DataFrame | None = None):
         self.tables = tables
+        self._raw = raw
 
     # raw: current response per feed and weekend
     def current(self, feed_name: str) -> DataFrame:
+        if self._raw is not None:
+            return self._raw.where(self._raw["feed"] == feed_name)
         feed = feeds.FEEDS[feed_name]
         return feeds.current_responses(self.tables[feed.table], feed)
 
     @cached_property
     def raw(self) -> DataFrame:
+        if self._raw is not None:
+            return self._raw
         return feeds.land_current_responses(self.tables)
 
     @cached_property
