@@ -15,27 +15,32 @@ LAP_TIME_PATTERN = r"^(\d+):(\d{2})\.(\d{3})$"
 PIT_SECONDS_PATTERN = r"^(\d+)\.(\d{3})$"
 
 
-def _digits(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).cast("bigint")
+def _num(text: Column) -> Column:
+    return text.try_cast("bigint")
+
+
+def _seconds_ms(text: Column) -> Column:
+    """``SS.mmm`` (already validated) to milliseconds."""
+    return _num(F.substring_index(text, ".", 1)) * 1000 + _num(F.substring_index(text, ".", -1))
 
 
 def lap_time_ms(text: Column) -> Column:
     """``M:SS.mmm`` to milliseconds; anything else (empty, ``58.812``, ``1:21.5``,
-    ``1:02:03.456``) gives NULL."""
-    ms = (
-        _digits(text, LAP_TIME_PATTERN, 1) * 60000
-        + _digits(text, LAP_TIME_PATTERN, 2) * 1000
-        + _digits(text, LAP_TIME_PATTERN, 3)
-    )
+    ``1:02:03.456``) gives NULL.
+
+    One regular-expression test validates the form; the parts are then cut with
+    plain string functions, which is far cheaper than three regex extractions.
+    """
+    minutes = _num(F.substring_index(text, ":", 1))
+    ms = minutes * 60000 + _seconds_ms(F.substring_index(text, ":", -1))
     return F.when(text.rlike(LAP_TIME_PATTERN), ms.cast("int"))
 
 
 def pit_duration_ms(text: Column) -> Column:
     """``SS.mmm`` or ``M:SS.mmm`` to milliseconds, read as a decimal number of
     seconds (``1:59.999`` is 119999 ms); other forms give NULL."""
-    seconds_form = _digits(text, PIT_SECONDS_PATTERN, 1) * 1000 + _digits(text, PIT_SECONDS_PATTERN, 2)
     return (
-        F.when(text.rlike(PIT_SECONDS_PATTERN), seconds_form)
+        F.when(text.rlike(PIT_SECONDS_PATTERN), _seconds_ms(text))
         .when(text.rlike(LAP_TIME_PATTERN), lap_time_ms(text).cast("bigint"))
         .cast("bigint")
     )

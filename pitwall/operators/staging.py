@@ -26,7 +26,11 @@ from pitwall.schemas import (
 
 
 def first_listed(records: Column, key: Callable[[Column], Column]) -> Column:
-    """Keep the first element for each key value; elements with a NULL key are kept."""
+    """Keep the first element for each key value; elements with a NULL key are kept.
+
+    ``records`` should be a plain column reference (parse once, then call this), since
+    the expression is referenced inside a lambda.
+    """
     keys = F.transform(records, key)
     return F.filter(
         records,
@@ -35,12 +39,21 @@ def first_listed(records: Column, key: Callable[[Column], Column]) -> Column:
 
 
 def _records(raw: DataFrame, schema: T.StructType, key: Callable[[Column], Column]) -> DataFrame:
-    parsed = F.from_json("records", T.ArrayType(schema))
-    return raw.select(
+    """Parse each response's record array once, drop repeated records (first listed
+    wins) and explode to one row per record."""
+    parsed = raw.select(
         *WEEKEND,
         F.col("fetched_at").alias("_ingested_at"),
-        F.explode(first_listed(parsed, key)).alias("r"),
+        F.from_json("records", T.ArrayType(schema)).alias("_recs"),
+    )
+    keyed = parsed.select(
+        *WEEKEND, "_ingested_at", "_recs", F.transform("_recs", key).alias("_keys")
+    )
+    first = F.filter(
+        F.col("_recs"),
+        lambda r, i: key(r).isNull() | (F.array_position(F.col("_keys"), key(r)) == i + 1),
     )
+    return keyed.select(*WEEKEND, "_ingested_at", F.explode(first).alias("r"))
 
 
 def _driver_columns() -> list[Column]:
@@ -132,12 +145,7 @@ def stg_pit_stops(raw: DataFrame) -> DataFrame:
 
 def stg_schedule(raw: DataFrame) -> DataFrame:
     """One row per calendar race of each series-season's current calendar."""
-    parsed = F.from_json("records", T.ArrayType(CALENDAR_RECORD))
-    rows = raw.select(
-        "series_id",
-        "season",
-        F.explode(first_listed(parsed, lambda r: r["round"].try_cast("int"))).alias("r"),
-    )
+    rows = _records(raw, CALENDAR_RECORD, lambda r: r["round"].try_cast("int")).select("series_id", "season", "r")
     return rows.select(
         "series_id",
         "season",
