@@ -207,10 +207,13 @@ def _sides(race_h2h: DataFrame, extra: dict[str, tuple[str, str]]) -> list[dict[
     return sides
 
 
-def _running(order_col: str = "round") -> Window:
+def _running() -> Window:
+    """Rows of one pairing and side, by round; rows of the same round (teammates
+    sharing codes) are ordered by the pair's driver ids so the running value is
+    deterministic."""
     return (
         Window.partitionBy(*K, "driver_order")
-        .orderBy(order_col)
+        .orderBy("round", "driver_1_id", "driver_2_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
 
@@ -221,7 +224,9 @@ def race_h2h_cumulative(race_h2h: DataFrame, sel=None) -> DataFrame:
     win1 = F.coalesce(F.col("race_winner_code") == F.col("driver_1_code"), F.lit(False)).cast("int")
     win2 = F.coalesce(F.col("race_winner_code") == F.col("driver_2_code"), F.lit(False)).cast("int")
     rows = rows.withColumn("_w1", win1).withColumn("_w2", win2)
-    lf = long_form(rows, K + ["round", "round_label"], _sides(rows, {"_win": ("_w1", "_w2")}))
+    lf = long_form(
+        rows, K + ["round", "round_label", "driver_1_id", "driver_2_id"], _sides(rows, {"_win": ("_w1", "_w2")})
+    )
     return lf.select(
         *K,
         "round",
@@ -245,14 +250,22 @@ def _counted_places(race_h2h: DataFrame, sel) -> DataFrame:
     )
 
 
-def places_gained_by_driver(race_h2h: DataFrame, sel=None) -> DataFrame:
-    """Grid minus finish per side (positive = places gained), only in rounds where
-    both grids and both finishes are above 0."""
+def _places_long(race_h2h: DataFrame, sel) -> DataFrame:
     rows = _counted_places(race_h2h, sel)
     rows = rows.withColumn("_g1", F.col("driver_1_grid") - F.col("driver_1_finish")).withColumn(
         "_g2", F.col("driver_2_grid") - F.col("driver_2_finish")
     )
-    lf = long_form(rows, K + ["round", "round_label"], _sides(rows, {"places_gained": ("_g1", "_g2")}))
+    return long_form(
+        rows,
+        K + ["round", "round_label", "driver_1_id", "driver_2_id"],
+        _sides(rows, {"places_gained": ("_g1", "_g2")}),
+    )
+
+
+def places_gained_by_driver(race_h2h: DataFrame, sel=None) -> DataFrame:
+    """Grid minus finish per side (positive = places gained), only in rounds where
+    both grids and both finishes are above 0."""
+    lf = _places_long(race_h2h, sel)
     return lf.select(*K, "round", "round_label", "driver_order", "driver_code", "places_gained")
 
 
@@ -273,7 +286,7 @@ def places_gained_stats(race_h2h: DataFrame, sel=None) -> DataFrame:
 
 
 def places_gained_cumulative(race_h2h: DataFrame, sel=None) -> DataFrame:
-    by_driver = places_gained_by_driver(race_h2h, sel)
+    by_driver = _places_long(race_h2h, sel)
     return by_driver.select(
         *K,
         "round",
