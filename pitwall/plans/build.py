@@ -172,3 +172,29 @@ class Build:
         if name not in BUILT_TABLES:
             raise KeyError(name)
         return getattr(self, name)
+
+    def use(self, **frames: DataFrame) -> Build:
+        """Take already built tables (for example read back from storage) instead of
+        deriving them again; later layers are then built on top of these."""
+        for name, df in frames.items():
+            if name not in BUILT_TABLES:
+                raise KeyError(name)
+            self.__dict__[name] = df
+        return self
+
+
+# Build order in layers: each layer reads only tables of earlier layers.
+LAYERS = (
+    STAGING_TABLES,
+    DIMENSION_TABLES,
+    (
+        "mart_qualifying_h2h",
+        "mart_race_h2h",
+        "mart_sprint_h2h",
+        "mart_pit_stop_h2h",
+        "mart_points_trajectory",
+        "mart_lap_pace",
+        "mart_season_narrative",
+    ),
+    ("mart_lap_pace_summary", "mart_season_summary"),
+)

@@ -231,7 +231,7 @@ def incremental_mart_refresh(spark, data_dir):
     cutoff = refresh.latest_fetch(tables) - dt.timedelta(days=INCREMENTAL_WINDOW_DAYS)
     marts_root = f"{run_folder(spark, 'marts')}"
     earlier = tables.map_feeds(lambda df: df.where(F.col("fetched_at") <= F.lit(cutoff)))
-    refresh.write_marts(refresh.build_marts(earlier), marts_root)
+    refresh.write_marts(refresh.build_marts(earlier, staging_folder=f"{marts_root}/_staging/initial"), marts_root)
     return refresh.incremental_mart_refresh(tables, cutoff, marts_root)
 
 
@@ -290,27 +290,40 @@ def stale_narratives(spark, data_dir):
     return nar.stale_narratives(_prompts(b, pairs), b.tables["recap_cache"])
 
 
-def _generated(spark, b: Build, pairs: DataFrame, folder: str):
-    """Generate recaps for stale pairings once and materialise the outcomes."""
-    prompts = _prompts(b, pairs)
+RECAP_MARTS = (
+    "mart_season_summary",
+    "mart_qualifying_h2h",
+    "mart_race_h2h",
+    "mart_sprint_h2h",
+    "mart_points_trajectory",
+    "mart_lap_pace_summary",
+)
+
+
+def _recap_run(spark, data_dir: str, folder: str):
+    """Materialise the marts a recap run reads, then its prompts, then the
+    generator's outcomes, each once; later steps read the written files."""
+    b = _build(spark, data_dir)
+    refresh.materialise_layers(spark, b, f"{folder}/tables", RECAP_MARTS)
+    pairs = nar.narrative_pairings(b.mart_season_summary)
+    prompts = refresh.materialise(spark, {"prompts": _prompts(b, pairs)}, folder)["prompts"]
     stale = nar.stale_narratives(prompts, b.tables["recap_cache"])
     generated = nar.generate_narratives(nar.prompts_for(stale, prompts))
     path = f"{folder}/generated"
     generated.write.mode("overwrite").parquet(path)
-    return prompts, stale, spark.read.schema(nar.GENERATED_SCHEMA).parquet(path)
+    return b, prompts, stale, spark.read.schema(nar.GENERATED_SCHEMA).parquet(path)
 
 
 def generate_narratives(spark, data_dir):
-    b, pairs = _recap_inputs(spark, data_dir)
-    _, _, generated = _generated(spark, b, pairs, run_folder(spark, "recaps"))
+    """Recaps for stale pairings from the offline template writer, with outcomes."""
+    _, _, _, generated = _recap_run(spark, data_dir, run_folder(spark, "recaps"))
     return generated
 
 
 def upsert_narratives(spark, data_dir):
     """Upsert freshly generated recaps into the cache, written as a new version."""
-    b, pairs = _recap_inputs(spark, data_dir)
     folder = run_folder(spark, "recaps")
-    _, _, generated = _generated(spark, b, pairs, folder)
+    b, _, _, generated = _recap_run(spark, data_dir, folder)
     new_cache = nar.upsert_narratives(b.tables["recap_cache"], generated, refresh.latest_fetch(b.tables))
     path = f"{folder}/recap_cache"
     new_cache.write.mode("overwrite").parquet(path)
@@ -318,21 +331,21 @@ def upsert_narratives(spark, data_dir):
 
 
 def narrative_run_report(spark, data_dir):
-    b, pairs = _recap_inputs(spark, data_dir)
-    prompts, stale, generated = _generated(spark, b, pairs, run_folder(spark, "recaps"))
+    _, prompts, stale, generated = _recap_run(spark, data_dir, run_folder(spark, "recaps"))
     return nar.narrative_run_report(prompts, stale, generated)
 
 
 def refresh_narratives(spark, data_dir):
     """The recap job: prompts for all pairings, generate stale ones once, write the
     cache as a new version, republish the narrative mart, report per pairing."""
-    b, pairs = _recap_inputs(spark, data_dir)
     folder = run_folder(spark, "recaps")
-    prompts, stale, generated = _generated(spark, b, pairs, folder)
+    b, prompts, stale, generated = _recap_run(spark, data_dir, folder)
     new_cache = nar.upsert_narratives(b.tables["recap_cache"], generated, refresh.latest_fetch(b.tables))
     new_cache.write.mode("overwrite").parquet(f"{folder}/recap_cache")
     cache = spark.read.schema(new_cache.schema).parquet(f"{folder}/recap_cache")
-    refresh.publish(spark, {"mart_season_narrative": mart_ops.mart_season_narrative(cache)}, folder, "recaps")
+    served = mart_ops.mart_season_narrative(cache)
+    refresh.write_table(served, f"{folder}/mart_season_narrative")
+    refresh.set_current(spark, folder, "mart_season_narrative", f"{folder}/mart_season_narrative")
     return nar.recap_outcomes(prompts, stale, generated)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.operators import quality
-from pitwall.plans.build import BUILT_TABLES, DIMENSION_TABLES, MART_TABLES, Build
+from pitwall.plans.build import BUILT_TABLES, DIMENSION_TABLES, LAYERS, MART_TABLES, STAGING_TABLES, Build
 from pitwall.schemas import SEASON
 from pitwall.sources import landing
 from pitwall.sources.tables import FEED_TABLES, Tables
@@ -64,6 +64,32 @@ def materialise(spark: SparkSession, tables: Mapping[str, DataFrame], folder: st
     return out
 
 
+def materialise_layers(spark: SparkSession, build: Build, folder: str, names=BUILT_TABLES) -> dict[str, DataFrame]:
+    """Build and write the tables in ``names`` layer by layer.
+
+    Each layer is computed from the written files of the layers before it, so no
+    table's lineage is recomputed for the tables that depend on it, and a lost
+    executor costs at most the layer in progress.
+    """
+    wanted = set(names)
+    out: dict[str, DataFrame] = {}
+    for layer in LAYERS:
+        todo = [n for n in layer if n in wanted or any(_needs(m, n) for m in wanted)]
+        if not todo:
+            continue
+        written = materialise(spark, {n: build.table(n) for n in todo}, folder)
+        build.use(**written)
+        out.update(written)
+    return {n: out[n] for n in names}
+
+
+def _needs(target: str, name: str) -> bool:
+    """Whether building ``target`` reads ``name`` (layers are small, so be generous:
+    any table of an earlier layer may be read)."""
+    order = [n for layer in LAYERS for n in layer]
+    return order.index(name) < order.index(target)
+
+
 def set_current(spark: SparkSession, root: str, table: str, location: str) -> None:
     spark.createDataFrame([(location,)], "location string").coalesce(1).write.mode("overwrite").text(
         f"{root}/published/{table}/_current"
@@ -118,13 +144,14 @@ def refresh_round_marts(spark: SparkSession, tables: Tables, root: str, run_id:
     raw = landing.read_raw(spark, raw_path)
     build = Build(tables, raw=raw)
     run_folder = f"{root}/runs/{run_id}"
-    built = materialise(spark, {name: build.table(name) for name in BUILT_TABLES}, run_folder)
+    built = materialise_layers(spark, build, run_folder)
     report = quality.run_data_checks(check_inputs(built, tables))
     report.write.mode("overwrite").parquet(f"{run_folder}/_checks")
     checks = spark.read.parquet(f"{run_folder}/_checks")
     passed = checks.where(~F.col("passed")).limit(1).count() == 0
     if passed:
-        publish(spark, {name: built[name] for name in DIMENSION_TABLES + MART_TABLES}, root, run_id)
+        for name in DIMENSION_TABLES + MART_TABLES:
+            set_current(spark, root, name, f"{run_folder}/{name}")
     counts = [(name, built[name].count(), passed) for name in BUILT_TABLES]
     return spark.createDataFrame(counts, REPORT_SCHEMA)
 
@@ -141,8 +168,12 @@ def touched_seasons(tables: Tables, cutoff) -> DataFrame:
     return out.distinct()
 
 
-def build_marts(tables: Tables, names=FEED_MARTS) -> dict[str, DataFrame]:
+def build_marts(tables: Tables, names=FEED_MARTS, staging_folder: str | None = None) -> dict[str, DataFrame]:
+    """Marts over ``tables``; with ``staging_folder``, staging and dimension tables
+    are written there first and the marts read them, so each is computed once."""
     b = Build(tables)
+    if staging_folder is not None:
+        materialise_layers(tables.spark, b, staging_folder, STAGING_TABLES + DIMENSION_TABLES)
     return {name: b.table(name) for name in names}
 
 
@@ -169,7 +200,8 @@ def incremental_mart_refresh(tables: Tables, cutoff, marts_root: str) -> DataFra
     """
     touched = touched_seasons(tables, cutoff).checkpoint(eager=True)
     narrowed = tables.map_feeds(lambda df: df.join(touched, SEASON, "left_semi"))
-    write_marts(build_marts(narrowed), marts_root)
+    staging = f"{marts_root}/_staging/{uuid.uuid4().hex[:12]}"
+    write_marts(build_marts(narrowed, staging_folder=staging), marts_root)
     return touched
 
 
@@ -186,8 +218,11 @@ def publish_marts(spark: SparkSession, tables: Tables, root: str, run_id: str |
     """Materialise the dimensions and marts and point readers at them; returns the
     published tables with their locations and row counts."""
     run_id = run_id or uuid.uuid4().hex[:12]
-    b = Build(tables)
-    locations = publish(spark, {name: b.table(name) for name in DIMENSION_TABLES + MART_TABLES}, root, run_id)
+    folder = f"{root}/runs/{run_id}"
+    materialise_layers(spark, Build(tables), folder, DIMENSION_TABLES + MART_TABLES)
+    locations = {name: f"{folder}/{name}" for name in DIMENSION_TABLES + MART_TABLES}
+    for name, location in locations.items():
+        set_current(spark, root, name, location)
     rows = [(name, loc, read_published(spark, root, name).count()) for name, loc in locations.items()]
     return spark.createDataFrame(rows, "table_name string, location string, row_count bigint")
 
