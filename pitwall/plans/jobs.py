@@ -188,6 +188,8 @@ def mart_season_narrative(spark, data_dir):
 
 
 def _all_built(spark, data_dir) -> dict[str, DataFrame]:
+    """Every built table as one lazy plan (Spark shares scans and exchanges between
+    them), plus the stored recap cache."""
     b = _build(spark, data_dir)
     frames = {name: b.table(name) for name in BUILT_TABLES}
     frames["recap_cache"] = b.tables["recap_cache"]

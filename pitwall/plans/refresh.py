@@ -1,9 +1,9 @@
 """Scheduled refreshes: land, build, check, publish; and incremental season rebuilds.
 
-Published tables live under ``<root>/published/<table>/run=<run_id>``; a pointer
-dataset ``<root>/published/<table>/_current`` names the run that readers should see.
-A run writes its tables to a fresh folder, checks them there, and moves the pointers
-only when every check passes, so a failed run leaves the previous versions in place.
+A run writes its tables to a fresh folder ``<root>/runs/<run_id>``, checks them
+there, and publishes by moving pointers: ``<root>/published/<table>/_current`` names
+the folder readers should see. Pointers move only when every check passes, so a
+failed run leaves the previous versions in place.
 """
 
 from __future__ import annotations
@@ -33,14 +33,19 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _partition_columns(df: DataFrame) -> list[str]:
-    return [c for c in SEASON if c in df.columns] if "season" in df.columns and "series_id" in df.columns else []
+def _partition_columns(name: str, df: DataFrame) -> list[str]:
+    """Marts are stored partitioned by series-season, the unit of rebuilds and of
+    the seasons readers select; other tables are written unpartitioned."""
+    if name.startswith("mart_") and all(c in df.columns for c in SEASON):
+        return list(SEASON)
+    return []
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write a built table; tables with a series-season are partitioned by it."""
-    parts = _partition_columns(df)
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, name: str | None = None) -> None:
+    """Write a built table to a fresh folder (static overwrite: the folder is
+    new, so nothing needs per-partition replacement)."""
+    parts = _partition_columns(name or path.rstrip("/").rsplit("/", 1)[-1], df)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(path)
@@ -102,18 +107,6 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
-def publish(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, run_id: str) -> dict[str, str]:
-    """Write tables as a new published version and move their pointers."""
-    locations = {}
-    for name, df in tables.items():
-        location = f"{root}/published/{name}/run={run_id}"
-        write_table(df, location)
-        locations[name] = location
-    for name, location in locations.items():
-        set_current(spark, root, name, location)
-    return locations
-
-
 def check_inputs(built: Mapping[str, DataFrame], tables: Tables) -> dict[str, DataFrame]:
     frames = dict(built)
     frames.setdefault("recap_cache", tables["recap_cache"])

@@ -18,6 +18,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
     Adaptive execution re-plans joins at run time: a side that turns out small is
     broadcast, skewed shuffle partitions are split, and small ones are coalesced.
+    Call-site capture for DataFrame error messages is turned off: it costs several
+    milliseconds per DataFrame call, which adds up to seconds when a job's plan is
+    assembled from hundreds of calls.
     """
     spark = (
         SparkSession.builder.master(master)
@@ -30,6 +33,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )

@@ -46,15 +46,16 @@ def is_valid_json(body: Column) -> Column:
 
 
 def examine(landed: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``valid``, ``records`` (the record list as JSON text, as received) and
-    ``n_records`` to landed rows of one feed."""
-    valid = is_valid_json(F.col("body"))
-    records = F.when(valid, F.get_json_object("body", feed.records_path))
-    return (
-        landed.select(*WEEKEND, "fetched_at", "source_file", "body")
-        .withColumn("valid", valid)
-        .withColumn("records", records)
-        .withColumn("n_records", F.json_array_length("records"))
+    """Add ``records`` (the record list as JSON text, as received) and ``n_records``
+    to landed rows of one feed.
+
+    ``get_json_object`` parses the document through to the end of its root object
+    and returns NULL on any syntax error, so a body that is not JSON (a truncated
+    response, say) yields no records; no second, full parse is needed.
+    """
+    records = F.get_json_object("body", feed.records_path)
+    return landed.select(*WEEKEND, "fetched_at", "source_file", records.alias("records")).withColumn(
+        "n_records", F.json_array_length("records")
     )
 
 
