@@ -292,21 +292,11 @@ def stale_narratives(spark, data_dir):
     return nar.stale_narratives(_prompts(b, pairs), b.tables["recap_cache"])
 
 
-RECAP_MARTS = (
-    "mart_season_summary",
-    "mart_qualifying_h2h",
-    "mart_race_h2h",
-    "mart_sprint_h2h",
-    "mart_points_trajectory",
-    "mart_lap_pace_summary",
-)
-
-
 def _recap_run(spark, data_dir: str, folder: str):
-    """Materialise the marts a recap run reads, then its prompts, then the
-    generator's outcomes, each once; later steps read the written files."""
+    """Materialise a recap run's prompts, then the generator's outcomes, each once;
+    later steps read the written files. The marts feeding the prompts stay one lazy
+    plan (writing them first measured slower than sharing their lineage)."""
     b = _build(spark, data_dir)
-    refresh.materialise_layers(spark, b, f"{folder}/tables", RECAP_MARTS)
     pairs = nar.narrative_pairings(b.mart_season_summary)
     prompts = refresh.materialise(spark, {"prompts": _prompts(b, pairs)}, folder)["prompts"]
     stale = nar.stale_narratives(prompts, b.tables["recap_cache"])
