@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.functions import ntz_literal
 from pitwall.functions.pairing import select_pairing
 from pitwall.functions.rounding import mean_rounded
 from pitwall.operators.serving import driver_pace_means, pairing_drivers
@@ -293,7 +294,7 @@ def upsert_narratives(cache: DataFrame, generated: DataFrame, run_time) -> DataF
         "narrative_text",
         "model_id",
         "prompt_hash",
-        F.lit(run_time).cast("timestamp_ntz").alias("generated_at"),
+        ntz_literal(run_time).alias("generated_at"),
     )
     return kept.unionByName(fresh)
 

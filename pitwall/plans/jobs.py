@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions import ntz_literal
 from pitwall.operators import narratives as nar
 from pitwall.operators import quality, serving
 from pitwall.operators import marts as mart_ops
@@ -232,7 +233,7 @@ def incremental_mart_refresh(spark, data_dir):
     tables = Tables(spark, data_dir)
     cutoff = refresh.latest_fetch(tables) - dt.timedelta(days=INCREMENTAL_WINDOW_DAYS)
     marts_root = f"{run_folder(spark, 'marts')}"
-    earlier = tables.map_feeds(lambda df: df.where(F.col("fetched_at") <= F.lit(cutoff)))
+    earlier = tables.map_feeds(lambda df: df.where(F.col("fetched_at") <= ntz_literal(cutoff)))
     refresh.write_marts(refresh.build_marts(earlier, staging_folder=f"{marts_root}/_staging/initial"), marts_root)
     return refresh.incremental_mart_refresh(tables, cutoff, marts_root)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.functions import ntz_literal
 from pitwall.operators import quality
 from pitwall.plans.build import BUILT_TABLES, DIMENSION_TABLES, LAYERS, MART_TABLES, STAGING_TABLES, Build
 from pitwall.schemas import SEASON
@@ -152,7 +153,7 @@ def refresh_round_marts(spark: SparkSession, tables: Tables, root: str, run_id:
 def touched_seasons(tables: Tables, cutoff) -> DataFrame:
     """Series-seasons with any feed or lap row landed after ``cutoff``."""
     parts = [
-        tables[name].where(F.col("fetched_at") > F.lit(cutoff).cast("timestamp_ntz")).select(*SEASON)
+        tables[name].where(F.col("fetched_at") > ntz_literal(cutoff)).select(*SEASON)
         for name in FEED_TABLES + ("lap_timings",)
     ]
     out = parts[0]

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.functions import ntz_literal
 from pitwall.plans import jobs, refresh
 from pitwall.plans.build import Build
 from pitwall.sources.tables import Tables
@@ -61,7 +62,7 @@ def test_incremental_refresh_equals_full_rebuild(spark, data_root, scratch):
     tables = Tables(spark, f"{data_root}/sf0.001")
     cutoff = refresh.latest_fetch(tables) - dt.timedelta(days=60)
     marts_root = f"{scratch}/marts"
-    earlier = tables.map_feeds(lambda df: df.where(F.col("fetched_at") <= F.lit(cutoff)))
+    earlier = tables.map_feeds(lambda df: df.where(F.col("fetched_at") <= ntz_literal(cutoff)))
     refresh.write_marts(refresh.build_marts(earlier), marts_root)
     touched = refresh.incremental_mart_refresh(tables, cutoff, marts_root).collect()
     assert touched
