@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm import quality, toxicity
 from pitwall.llm.decontamination import find_benchmark
+from pitwall.llm.labels import labelled_sample
 from pitwall.llm.license_notices import find_licenses
 from pitwall.llm.near_duplicates import near_duplicates
 from pitwall.llm.packing import pack
@@ -24,6 +26,8 @@ from pitwall.session import run_folder
 
 #: Tokens above which a document does not fit the usual model context.
 TOKEN_LIMIT = 4096
+#: Score from which a document counts as toxic.
+TOXIC = 0.7
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,3 +104,33 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = cut_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), 50)
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+
+
+def _remainder(divisor: int) -> Column:
+    """Remainder of the CRC-32 of the id as text; it parts learning from held-out documents."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is of good quality, learnt from four fifths of the labels."""
+    documents, held_out = _table(spark, data_dir, "documents"), _remainder(5) == 0
+    sample = labelled_sample(documents, _table(spark, data_dir, "labels"), "quality", ~held_out, quality.SAMPLE)
+    scored = quality.score(documents.select("doc_id", "text"), quality.train(sample))
+    return _decided(scored, held_out, 0.3)
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """Learn toxicity from two thirds of the labels."""
+    return toxicity.train(labelled_sample(documents, labels, "toxic", _remainder(3) != 1, toxicity.SAMPLE))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is toxic, learnt from two thirds of the labels."""
+    documents = _table(spark, data_dir, "documents")
+    model = toxicity_model(documents, _table(spark, data_dir, "labels"))
+    return _decided(toxicity.score(documents.select("doc_id", "text"), model), _remainder(3) == 1, TOXIC)
+
+
+def _decided(scored: DataFrame, held_out: Column, least: float) -> DataFrame:
+    predicted = (F.col("score") >= least).cast("int")
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", predicted.alias("predicted"))
