@@ -27,10 +27,10 @@ PATTERNS = [(0, *p) for n in (2, 3) for p in combinations(range(1, 6), n)]
 DECAY = 0.4
 #: Rows of the table of subsequence weights, as a power of two.
 TABLE_BITS = 22
-LANDMARKS = 600
+LANDMARKS = 320
 #: Labelled documents of each class to learn from.
-SAMPLE = 5000
-ROUNDS = 4
+SAMPLE = 3000
+ROUNDS = 3
 #: Worst distinct words that decide on a document.
 WORST = 3
 _EDGE = ord(" ")
@@ -206,12 +206,12 @@ def train(documents: DataFrame) -> Model:
         toxic = _top_words(owner[use & bad], code[use & bad], margins, 2)
         toxic = toxic[in_clean[toxic] * 4 < in_toxic[toxic] * ratio]
         clean = np.unique(_top_words(owner[use & ~bad], code[use & ~bad], margins, 2))
-        others = rng.choice(np.flatnonzero(in_clean), min(4000, int((in_clean > 0).sum())), replace=False)
+        others = rng.choice(np.flatnonzero(in_clean), min(3000, int((in_clean > 0).sum())), replace=False)
         clean = np.setdiff1d(np.concatenate([clean, others]), toxic)
         chosen = np.concatenate([np.unique(toxic), clean])
         model = _machine([names[i] for i in chosen], np.isin(chosen, toxic), rng)
         margins = score_words(model, data, starts, ends)
-    return model._replace(scale=_logistic(_worst(owner, margins[code], len(labels))[:], labels))
+    return model._replace(scale=_logistic(_worst(owner, margins[code], len(labels)), labels))
 
 
 def _top_words(owner: np.ndarray, code: np.ndarray, margins: np.ndarray, count: int) -> np.ndarray:
