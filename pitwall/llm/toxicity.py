@@ -33,6 +33,8 @@ SAMPLE = 3000
 ROUNDS = 3
 #: Worst distinct words that decide on a document.
 WORST = 3
+#: Words whose subsequences are in memory together.
+WORDS_AT_ONCE = 1 << 13
 _EDGE = ord(" ")
 
 
@@ -99,8 +101,12 @@ def subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
 
 def score_words(model: Model, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Margin of each word: above 0 on the toxic side."""
-    word, feature, weight = subsequences(data, starts, ends)
-    return np.bincount(word, weight * model.weights[feature], minlength=len(starts)) + model.bias
+    out = np.full(len(starts), model.bias)
+    for begin in range(0, len(starts), WORDS_AT_ONCE):
+        part = slice(begin, begin + WORDS_AT_ONCE)
+        word, feature, weight = subsequences(data, starts[part], ends[part])
+        out[part] += np.bincount(word, weight * model.weights[feature], minlength=len(starts[part]))
+    return out
 
 
 def _machine(words: list[bytes], toxic: np.ndarray, rng: np.random.Generator) -> Model:
@@ -123,7 +129,7 @@ def _machine(words: list[bytes], toxic: np.ndarray, rng: np.random.Generator) ->
     order = np.argsort(word[used], kind="stable")
     rows, columns, values = word[used][order], where[used][order], weight[used][order]
     kernel = np.zeros((len(words), len(marks)), np.float32)
-    edges = np.searchsorted(rows, np.arange(0, len(words) + 512, 512))
+    edges = np.searchsorted(rows, np.arange(0, len(words) + 128, 128))
     for begin, end in zip(edges[:-1], edges[1:], strict=True):
         if end > begin:
             heads = np.flatnonzero(np.diff(rows[begin:end], prepend=-1))
