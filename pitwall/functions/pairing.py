@@ -33,19 +33,6 @@ def pair_within_group(
     )
 
 
-def flatten_sides(prefixes: Mapping[str, str], fields: Mapping[str, str]) -> list[Column]:
-    """Project ``d1``/``d2`` struct fields to flat ``driver_N_*`` columns.
-
-    ``prefixes`` maps struct name to output prefix; ``fields`` maps struct field to
-    output suffix.
-    """
-    out = []
-    for struct_name, prefix in prefixes.items():
-        for field, suffix in fields.items():
-            out.append(F.col(f"{struct_name}.{field}").alias(f"{prefix}{suffix}"))
-    return out
-
-
 def decide(
     better_1: Column,
     better_2: Column,

@@ -27,10 +27,12 @@ K = PAIRING
 DEFAULT_MODEL_ID = "pitwall-template-1"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
-    """Join on the pairing key where NULL codes match each other (same group)."""
-    r = right.select(*[F.col(k).alias(f"_{k}") for k in K], *[c for c in right.columns if c not in K])
-    return left.join(r, [left[k].eqNullSafe(r[f"_{k}"]) for k in K], how).drop(*[f"_{k}" for k in K])
+def _null_safe_join(left: DataFrame, right: DataFrame, how: str = "left", keys: list[str] | None = None) -> DataFrame:
+    """Join on the pairing key (or ``keys``) where NULL codes match each other (same group)."""
+    keys = keys or K
+    r = right.select(*[F.col(k).alias(f"_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return left.join(r, same, how).drop(*[f"_{k}" for k in keys])
 
 
 def narrative_pairings(summary: DataFrame, series_id: str | None = None, season: int | None = None) -> DataFrame:
@@ -189,13 +191,14 @@ def narrative_prompts(context: DataFrame, as_of_year: int) -> DataFrame:
 def stale_narratives(prompts: DataFrame, cache: DataFrame, force: bool = False) -> DataFrame:
     """Pairings to (re)generate: no cached recap ('missing'), or none made from this
     prompt ('changed'); with ``force`` every pairing ('forced'). Codes match exactly,
-    so a cached row with the codes swapped matches nothing."""
+    so a cached row with the codes swapped matches nothing; a missing code matches a
+    missing one, so such a pairing is written once and then cached like any other."""
     if force:
         return prompts.select(*K, "prompt_hash", F.lit("forced").alias("reason"))
     cached_keys = cache.select(*K).distinct().withColumn("_cached", F.lit(True))
     cached_hashes = cache.select(*K, "prompt_hash").distinct()
-    fresh = prompts.join(cached_hashes, K + ["prompt_hash"], "left_anti")
-    return fresh.join(cached_keys, K, "left").select(
+    fresh = _null_safe_join(prompts, cached_hashes, "left_anti", [*K, "prompt_hash"])
+    return _null_safe_join(fresh, cached_keys).select(
         *K,
         "prompt_hash",
         F.when(F.col("_cached"), F.lit("changed")).otherwise(F.lit("missing")).alias("reason"),
@@ -288,7 +291,7 @@ def upsert_narratives(cache: DataFrame, generated: DataFrame, run_time) -> DataF
     are (repeats included); each pairing with one gets exactly one row, stamped
     ``run_time``. Equal inputs give an equal cache, so a rerun changes nothing."""
     ok = generated.where(F.col("outcome") == "generated")
-    kept = cache.join(ok.select(*K), K, "left_anti").select(*CACHE_COLUMNS)
+    kept = _null_safe_join(cache, ok.select(*K), "left_anti").select(*CACHE_COLUMNS)
     fresh = ok.select(
         *K,
         "narrative_text",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.durations import is_unparsed, lap_time_ms, pit_duration_ms
+from pitwall.operators.staging import parsed_records
 from pitwall.schemas import PAIRING, PIT_STOP_RECORD, QUALIFYING_RECORD, WEEKEND
 
 # Declared not-null checks: table -> columns (31 in all).
@@ -98,15 +99,17 @@ def run_data_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union([nn] + uniq).withColumn("passed", F.col("failures") == 0)
 
 
+def may_publish(report: DataFrame) -> bool:
+    """Whether every check of a report passed, but for the codes of recaps: a driver may
+    lack a code, and the recap of such a pairing is served like the others."""
+    codes = [f"not_null:mart_season_narrative.driver_{i}_code" for i in (1, 2)]
+    return report.where(~F.col("passed") & ~F.col("check_name").isin(codes)).isEmpty()
+
+
 def duration_parse_failures(qualifying_raw: DataFrame, merged_laps: DataFrame, pit_raw: DataFrame) -> DataFrame:
     """Per feed and weekend, how many present, non-empty duration texts failed to
     parse (qualifying segments, lap times, pit durations)."""
-    from pyspark.sql import types as T
-
-    from pitwall.operators.staging import first_listed
-
-    q_records = first_listed(F.from_json("records", T.ArrayType(QUALIFYING_RECORD)), lambda r: r["Driver"]["driverId"])
-    q = qualifying_raw.select(*WEEKEND, F.explode(q_records).alias("r"))
+    q = parsed_records(qualifying_raw, QUALIFYING_RECORD, lambda r: r["Driver"]["driverId"])
     q_bad = sum(
         (is_unparsed(F.col(f"r.{seg}"), lap_time_ms(F.col(f"r.{seg}"))).cast("int") for seg in ("Q1", "Q2", "Q3")),
         F.lit(0),
@@ -117,11 +120,9 @@ def duration_parse_failures(qualifying_raw: DataFrame, merged_laps: DataFrame, p
         *WEEKEND,
         is_unparsed(F.col("time"), lap_time_ms(F.col("time"))).cast("int").alias("bad"),
     )
-    p_records = first_listed(
-        F.from_json("records", T.ArrayType(PIT_STOP_RECORD)),
-        lambda r: F.concat(r["driverId"], F.lit("|"), r["stop"].try_cast("int")),
+    p = parsed_records(
+        pit_raw, PIT_STOP_RECORD, lambda r: F.concat(r["driverId"], F.lit("|"), r["stop"].try_cast("int"))
     )
-    p = pit_raw.select(*WEEKEND, F.explode(p_records).alias("r"))
     pits = p.select(
         F.lit("pitstops").alias("feed"),
         *WEEKEND,

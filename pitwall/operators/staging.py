@@ -25,20 +25,7 @@ from pitwall.schemas import (
 )
 
 
-def first_listed(records: Column, key: Callable[[Column], Column]) -> Column:
-    """Keep the first element for each key value; elements with a NULL key are kept.
-
-    ``records`` should be a plain column reference (parse once, then call this), since
-    the expression is referenced inside a lambda.
-    """
-    keys = F.transform(records, key)
-    return F.filter(
-        records,
-        lambda r, i: key(r).isNull() | (F.array_position(keys, key(r)) == i + 1),
-    )
-
-
-def _records(raw: DataFrame, schema: T.StructType, key: Callable[[Column], Column]) -> DataFrame:
+def parsed_records(raw: DataFrame, schema: T.StructType, key: Callable[[Column], Column]) -> DataFrame:
     """Parse each response's record array once, drop repeated records (first listed
     wins) and explode to one row per record."""
     parsed = raw.select(
@@ -69,7 +56,7 @@ def _int(c: str) -> Column:
 
 
 def stg_qualifying(raw: DataFrame) -> DataFrame:
-    rows = _records(raw, QUALIFYING_RECORD, lambda r: r["Driver"]["driverId"])
+    rows = parsed_records(raw, QUALIFYING_RECORD, lambda r: r["Driver"]["driverId"])
     return rows.select(
         *WEEKEND,
         *_driver_columns(),
@@ -98,7 +85,7 @@ def stg_qualifying(raw: DataFrame) -> DataFrame:
 
 def stg_results(raw: DataFrame) -> DataFrame:
     """Race (or sprint) results; the sprint feed has the same record layout."""
-    rows = _records(raw, RESULT_RECORD, lambda r: r["Driver"]["driverId"])
+    rows = parsed_records(raw, RESULT_RECORD, lambda r: r["Driver"]["driverId"])
     return rows.select(
         *WEEKEND,
         *_driver_columns(),
@@ -117,7 +104,7 @@ stg_sprint_results = stg_results
 
 
 def stg_driver_standings(raw: DataFrame) -> DataFrame:
-    rows = _records(raw, STANDINGS_RECORD, lambda r: r["Driver"]["driverId"])
+    rows = parsed_records(raw, STANDINGS_RECORD, lambda r: r["Driver"]["driverId"])
     return rows.select(
         *WEEKEND,
         *_driver_columns(),
@@ -130,7 +117,7 @@ def stg_driver_standings(raw: DataFrame) -> DataFrame:
 
 
 def stg_pit_stops(raw: DataFrame) -> DataFrame:
-    rows = _records(raw, PIT_STOP_RECORD, lambda r: F.concat(r["driverId"], F.lit("|"), r["stop"].try_cast("int")))
+    rows = parsed_records(raw, PIT_STOP_RECORD, lambda r: F.concat(r["driverId"], F.lit("|"), r["stop"].try_cast("int")))
     return rows.select(
         *WEEKEND,
         F.col("r.driverId").alias("driver_id"),
@@ -145,7 +132,7 @@ def stg_pit_stops(raw: DataFrame) -> DataFrame:
 
 def stg_schedule(raw: DataFrame) -> DataFrame:
     """One row per calendar race of each series-season's current calendar."""
-    rows = _records(raw, CALENDAR_RECORD, lambda r: r["round"].try_cast("int")).select("series_id", "season", "r")
+    rows = parsed_records(raw, CALENDAR_RECORD, lambda r: r["round"].try_cast("int")).select("series_id", "season", "r")
     return rows.select(
         "series_id",
         "season",
@@ -173,8 +160,3 @@ def stg_laps(merged_laps: DataFrame) -> DataFrame:
         ms_to_seconds(ms).alias("lap_time_s"),
         F.col("fetched_at").alias("_ingested_at"),
     )
-
-
-def lap_ms(stg_laps_df: DataFrame) -> Column:
-    """Integer milliseconds of a staged lap, exact (seconds were made from ms / 1000)."""
-    return F.round(stg_laps_df["lap_time_s"] * 1000).cast("bigint")

@@ -103,7 +103,7 @@ class Build:
 
     @cached_property
     def status_for_join(self) -> DataFrame:
-        return seed.lookup_for_join(self.tables["status_lookup"])
+        return self.tables["status_lookup"].select("status", "category")
 
     @cached_property
     def dim_drivers(self) -> DataFrame:

@@ -206,7 +206,10 @@ def check_unique(spark, data_dir):
 
 
 def run_data_checks(spark, data_dir):
-    return quality.run_data_checks(_all_built(spark, data_dir))
+    """All declared checks; the report is kept in a new shared folder."""
+    path = f"{run_folder(spark, 'checks')}/report"
+    quality.run_data_checks(_all_built(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def duration_parse_failures(spark, data_dir):
@@ -330,7 +333,8 @@ def narrative_run_report(spark, data_dir):
 
 def refresh_narratives(spark, data_dir):
     """The recap job: prompts for all pairings, generate stale ones once, write the
-    cache as a new version, republish the narrative mart, report per pairing."""
+    cache as a new version, republish the narrative mart, keep the counts of the run
+    beside it, report per pairing."""
     folder = run_folder(spark, "recaps")
     b, prompts, stale, generated = _recap_run(spark, data_dir, folder)
     new_cache = nar.upsert_narratives(b.tables["recap_cache"], generated, refresh.latest_fetch(b.tables))
@@ -338,7 +342,8 @@ def refresh_narratives(spark, data_dir):
     cache = spark.read.schema(new_cache.schema).parquet(f"{folder}/recap_cache")
     served = mart_ops.mart_season_narrative(cache)
     refresh.write_table(served, f"{folder}/mart_season_narrative")
-    refresh.set_current(spark, folder, "mart_season_narrative", f"{folder}/mart_season_narrative")
+    refresh.set_current(spark, folder, {"mart_season_narrative": f"{folder}/mart_season_narrative"})
+    nar.narrative_run_report(prompts, stale, generated).write.parquet(f"{folder}/report")
     return nar.recap_outcomes(prompts, stale, generated)
 
 

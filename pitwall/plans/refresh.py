@@ -1,13 +1,14 @@
 """Scheduled refreshes: land, build, check, publish; and incremental season rebuilds.
 
 A run writes its tables to a fresh folder ``<root>/runs/<run_id>``, checks them
-there, and publishes by moving pointers: ``<root>/published/<table>/_current`` names
-the folder readers should see. Pointers move only when every check passes, so a
-failed run leaves the previous versions in place.
+there, and publishes by adding one file to ``<root>/published`` that names the folder of
+every table. Readers follow the newest entry, so all tables switch at once. A run that
+fails a check adds none and leaves the previous versions in place.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Mapping
 
@@ -20,6 +21,7 @@ from pitwall.operators import quality
 from pitwall.plans.build import BUILT_TABLES, DIMENSION_TABLES, LAYERS, MART_TABLES, STAGING_TABLES, Build
 from pitwall.schemas import SEASON
 from pitwall.sources import landing
+from pitwall.sources.seed import validate_status_lookup
 from pitwall.sources.tables import FEED_TABLES, Tables
 
 # Marts derived from the feeds; each is a function of one series-season's rows.
@@ -46,6 +48,8 @@ def write_table(df: DataFrame, path: str, name: str | None = None) -> None:
     """Write a built table to a fresh folder (static overwrite: the folder is
     new, so nothing needs per-partition replacement)."""
     parts = _partition_columns(name or path.rstrip("/").rsplit("/", 1)[-1], df)
+    if parts:
+        df = df.hint("rebalance", *parts)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if parts:
         writer = writer.partitionBy(*parts)
@@ -96,16 +100,27 @@ def _needs(target: str, name: str) -> bool:
     return order.index(name) < order.index(target)
 
 
-def set_current(spark: SparkSession, root: str, table: str, location: str) -> None:
-    spark.createDataFrame([(location,)], "location string").coalesce(1).write.mode("overwrite").text(
-        f"{root}/published/{table}/_current"
-    )
+def set_current(spark: SparkSession, root: str, locations: Mapping[str, str]) -> None:
+    """Point readers at new versions of all tables in ``locations`` with one new file."""
+    rows = [(name, location, time.time_ns()) for name, location in locations.items()]
+    entry = spark.createDataFrame(rows, "table_name string, location string, published_at long")
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/published")
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The published version of ``table`` under ``root``."""
-    location = spark.read.text(f"{root}/published/{table}/_current").first()[0]
-    return spark.read.parquet(location)
+    entries = spark.read.parquet(f"{root}/published").where(F.col("table_name") == table)
+    return spark.read.parquet(entries.agg(F.max_by("location", "published_at")).first()[0])
+
+
+def check_and_publish(spark: SparkSession, tables: Tables, built: Mapping[str, DataFrame], root: str, folder: str) -> bool:
+    """Run the data checks on built tables, keep the report in ``folder``, and publish the
+    dimensions and marts if they pass. Returns whether they did."""
+    quality.run_data_checks(check_inputs(built, tables)).write.parquet(f"{folder}/_checks")
+    passed = quality.may_publish(spark.read.parquet(f"{folder}/_checks"))
+    if passed:
+        set_current(spark, root, {name: f"{folder}/{name}" for name in DIMENSION_TABLES + MART_TABLES})
+    return passed
 
 
 def check_inputs(built: Mapping[str, DataFrame], tables: Tables) -> dict[str, DataFrame]:
@@ -122,7 +137,7 @@ def refresh_round_marts(spark: SparkSession, tables: Tables, root: str, run_id:
     2. Build the 7 staging, 4 dimension and 9 mart tables from the landed raw table,
        and materialise them under ``<root>/runs/<run_id>``.
     3. Run the declared data checks on the materialised tables; keep the report there.
-    4. Publish (move the pointers) only when every check passes.
+    4. Publish (one new entry for all tables) only when every check passes.
 
     Returns one row per built table with its row count and whether checks passed.
     """
@@ -136,16 +151,11 @@ def refresh_round_marts(spark: SparkSession, tables: Tables, root: str, run_id:
         batch_label=run_id,
     )
     raw = landing.read_raw(spark, raw_path)
+    validate_status_lookup(tables["status_lookup"])
     build = Build(tables, raw=raw)
     run_folder = f"{root}/runs/{run_id}"
     built = materialise_layers(spark, build, run_folder)
-    report = quality.run_data_checks(check_inputs(built, tables))
-    report.write.mode("overwrite").parquet(f"{run_folder}/_checks")
-    checks = spark.read.parquet(f"{run_folder}/_checks")
-    passed = checks.where(~F.col("passed")).limit(1).count() == 0
-    if passed:
-        for name in DIMENSION_TABLES + MART_TABLES:
-            set_current(spark, root, name, f"{run_folder}/{name}")
+    passed = check_and_publish(spark, tables, built, root, run_folder)
     counts = [(name, built[name].count(), passed) for name in BUILT_TABLES]
     return spark.createDataFrame(counts, REPORT_SCHEMA)
 
@@ -171,16 +181,26 @@ def build_marts(tables: Tables, names=FEED_MARTS, staging_folder: str | None = N
     return {name: b.table(name) for name in names}
 
 
-def write_marts(marts: Mapping[str, DataFrame], marts_root: str) -> None:
+def write_marts(marts: Mapping[str, DataFrame], marts_root: str, touched: DataFrame | None = None) -> None:
     """Write marts partitioned by series-season; only partitions present in the
-    data are replaced (dynamic partition overwrite)."""
+    data are replaced (dynamic partition overwrite). Stored partitions of ``touched``
+    series-seasons that have no rows any more are emptied."""
     for name, df in marts.items():
+        path = f"{marts_root}/{name}"
+        if touched is not None:
+            stored = df.sparkSession.read.schema(df.schema).parquet(path)
+            file = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+            stored = stored.select(*SEASON, file.alias("folder")).distinct().join(touched, SEASON, "left_semi")
+            gone = [r.folder for r in stored.join(df.select(*SEASON), SEASON, "left_anti").select("folder").distinct().collect()]
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", *SEASON)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*SEASON)
-            .parquet(f"{marts_root}/{name}")
+            .parquet(path)
         )
+        for folder in gone if touched is not None else []:
+            df.drop(*SEASON).limit(0).write.mode("overwrite").parquet(folder)
 
 
 def incremental_mart_refresh(tables: Tables, cutoff, marts_root: str) -> DataFrame:
@@ -195,7 +215,7 @@ def incremental_mart_refresh(tables: Tables, cutoff, marts_root: str) -> DataFra
     touched = touched_seasons(tables, cutoff).checkpoint(eager=True)
     narrowed = tables.map_feeds(lambda df: df.join(touched, SEASON, "left_semi"))
     staging = f"{marts_root}/_staging/{uuid.uuid4().hex[:12]}"
-    write_marts(build_marts(narrowed, staging_folder=staging), marts_root)
+    write_marts(build_marts(narrowed, staging_folder=staging), marts_root, touched)
     return touched
 
 
@@ -209,15 +229,14 @@ def latest_fetch(tables: Tables):
 
 
 def publish_marts(spark: SparkSession, tables: Tables, root: str, run_id: str | None = None) -> DataFrame:
-    """Materialise the dimensions and marts and point readers at them; returns the
-    published tables with their locations and row counts."""
+    """Materialise all tables and, if the data checks pass, point readers at the dimensions
+    and marts; returns these with location, row count and whether they were published."""
     run_id = run_id or uuid.uuid4().hex[:12]
     folder = f"{root}/runs/{run_id}"
-    materialise_layers(spark, Build(tables), folder, DIMENSION_TABLES + MART_TABLES)
-    locations = {name: f"{folder}/{name}" for name in DIMENSION_TABLES + MART_TABLES}
-    for name, location in locations.items():
-        set_current(spark, root, name, location)
-    rows = [(name, loc, read_published(spark, root, name).count()) for name, loc in locations.items()]
-    return spark.createDataFrame(rows, "table_name string, location string, row_count bigint")
+    validate_status_lookup(tables["status_lookup"])
+    built = materialise_layers(spark, Build(tables), folder)
+    passed = check_and_publish(spark, tables, built, root, folder)
+    rows = [(name, f"{folder}/{name}", built[name].count(), passed) for name in DIMENSION_TABLES + MART_TABLES]
+    return spark.createDataFrame(rows, "table_name string, location string, row_count bigint, published boolean")
 
 

@@ -42,7 +42,8 @@ FEED_BY_TABLE = {f.table: f for f in FEEDS.values()}
 
 
 def is_valid_json(body: Column) -> Column:
-    return F.try_parse_json(body).isNotNull()
+    """Whether a body parses to its end, by the parser that also extracts its records."""
+    return F.get_json_object(body, "$").isNotNull()
 
 
 def examine(landed: DataFrame, feed: Feed) -> DataFrame:

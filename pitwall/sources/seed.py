@@ -9,10 +9,6 @@ from pyspark.sql import types as T
 CATEGORIES = ("finished", "crash", "mechanical", "other")
 STATUS_SCHEMA = T.StructType([T.StructField("status", T.StringType()), T.StructField("category", T.StringType())])
 
-# Lookups up to this many rows are broadcast to every task; the row count is
-# measured during validation, so the broadcast size is checked, not assumed.
-BROADCAST_ROWS = 100_000
-
 
 class InvalidLookup(ValueError):
     pass
@@ -51,10 +47,3 @@ def load_status_seed(lookup: DataFrame) -> DataFrame:
     """Validated lookup, columns exactly as stored (case and spaces kept)."""
     validate_status_lookup(lookup)
     return lookup.select(F.col("status").cast("string"), F.col("category").cast("string"))
-
-
-def lookup_for_join(lookup: DataFrame) -> DataFrame:
-    """The validated lookup, marked for broadcast when its measured size allows."""
-    n = validate_status_lookup(lookup)
-    out = lookup.select("status", "category")
-    return F.broadcast(out) if n <= BROADCAST_ROWS else out

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import ntz_literal
 from pitwall.plans import jobs, refresh
-from pitwall.plans.build import Build
+from pitwall.plans.build import BUILT_TABLES, MART_TABLES, Build
+from pitwall.sources.seed import InvalidLookup, load_status_seed
 from pitwall.sources.tables import Tables
 from tests.compare import spark_rows
 
@@ -72,13 +73,34 @@ def test_incremental_refresh_equals_full_rebuild(spark, data_root, scratch):
         assert spark_rows(stored) == spark_rows(df), name
 
 
-def test_refresh_publishes_only_after_checks(spark, data_root, scratch):
+def _distinct_drivers(tables: Tables) -> dict:
+    """Built tables of the sample, with one row per driver id, as clean input has."""
+    built = {name: Build(tables).table(name) for name in BUILT_TABLES}
+    return {**built, "dim_drivers": built["dim_drivers"].dropDuplicates(["driver_id"])}
+
+
+def test_failed_checks_leave_the_published_version(spark, data_root, scratch):
     tables = Tables(spark, f"{data_root}/sf0.001")
-    report = refresh.refresh_round_marts(spark, tables, f"{scratch}/root", run_id="r1")
-    rows = report.collect()
-    assert len(rows) == 20
-    passed = rows[0]["checks_passed"]
-    assert all(r["checks_passed"] == passed for r in rows)
-    published = refresh.read_published(spark, f"{scratch}/root", "mart_race_h2h") if passed else None
-    if passed:
-        assert published.count() == [r["row_count"] for r in rows if r["table_name"] == "mart_race_h2h"][0]
+    clean = refresh.materialise(spark, _distinct_drivers(tables), f"{scratch}/first")
+    assert refresh.check_and_publish(spark, tables, clean, scratch, f"{scratch}/first")
+    for name in MART_TABLES:
+        assert spark_rows(refresh.read_published(spark, scratch, name).select(*clean[name].columns)) == spark_rows(clean[name])
+    repeated = {**clean, "dim_drivers": clean["dim_drivers"].unionByName(clean["dim_drivers"])}
+    assert not refresh.check_and_publish(spark, tables, repeated, scratch, f"{scratch}/second")
+    assert refresh.read_published(spark, scratch, "dim_drivers").count() == clean["dim_drivers"].count()
+
+
+def test_seasons_without_rows_are_emptied(spark, scratch):
+    kind = "series_id string, season int, points int"
+    before = spark.createDataFrame([("a", 2030, 1), ("a", 2031, 2), ("b", 2030, 3)], kind)
+    refresh.write_marts({"mart": before}, scratch)
+    touched = spark.createDataFrame([("a", 2030), ("a", 2031)], "series_id string, season int")
+    refresh.write_marts({"mart": spark.createDataFrame([("a", 2031, 5)], kind)}, scratch, touched)
+    stored = spark.read.schema(kind).parquet(f"{scratch}/mart").select("series_id", "season", "points")
+    assert spark_rows(stored) == [("a", 2031, 5), ("b", 2030, 3)]
+
+
+@pytest.mark.parametrize("rows", [[(None, "other")], [("Finished", "finished")] * 2, [("Engine", "broken")]])
+def test_invalid_status_lookup_is_rejected(spark, rows):
+    with pytest.raises(InvalidLookup):
+        load_status_seed(spark.createDataFrame(rows, "status string, category string"))

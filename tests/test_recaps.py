@@ -82,3 +82,13 @@ def test_swapped_codes_do_not_match(spark):
     )
     got = {r["constructor_id"]: r["reason"] for r in nar.stale_narratives(prompts, cache).collect()}
     assert got == {"north": "missing", "south": "missing"}
+
+
+def test_missing_code_is_cached_after_one_run(spark):
+    prompts = _prompts(_build(spark)).withColumn("driver_1_code", F.lit(None).cast("string")).cache()
+    cache = spark.createDataFrame([], fb.CACHE_SCHEMA)
+    written = nar.generate_narratives(nar.prompts_for(nar.stale_narratives(prompts, cache), prompts)).cache()
+    first = nar.upsert_narratives(cache, written, RUN).cache()
+    assert first.count() == 2 and nar.stale_narratives(prompts, first).count() == 0
+    again = nar.upsert_narratives(first, written, RUN)
+    assert sorted(map(str, again.collect())) == sorted(map(str, first.collect()))
