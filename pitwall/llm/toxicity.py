@@ -174,7 +174,8 @@ def _logistic(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def train(documents: DataFrame) -> Model:
     """Learn from ``text`` and ``label`` (0 or 1) of a bounded set of documents.
 
-    Without documents of both classes the score is the same for every text.
+    Without documents of both classes, or words that are typical of toxic ones, the score is
+    the same for every text.
     """
 
     def distinct(texts: pd.Series) -> pd.Series:
@@ -210,13 +211,17 @@ def train(documents: DataFrame) -> Model:
     model = None
     for _ in range(ROUNDS):
         toxic = _top_words(owner[use & bad], code[use & bad], margins, 2)
-        toxic = toxic[in_clean[toxic] * 4 < in_toxic[toxic] * ratio]
+        toxic = toxic[(margins[toxic] > 0) & (in_clean[toxic] * 4 < in_toxic[toxic] * ratio)]
+        if not len(toxic):
+            break
         clean = np.unique(_top_words(owner[use & ~bad], code[use & ~bad], margins, 2))
         others = rng.choice(np.flatnonzero(in_clean), min(3000, int((in_clean > 0).sum())), replace=False)
         clean = np.setdiff1d(np.concatenate([clean, others]), toxic)
         chosen = np.concatenate([np.unique(toxic), clean])
         model = _machine([names[i] for i in chosen], np.isin(chosen, toxic), rng)
         margins = score_words(model, data, starts, ends)
+    if model is None:
+        return Model(np.zeros(1 << TABLE_BITS, np.float32), 0.0, np.zeros(WORST + 1))
     return model._replace(scale=_logistic(_worst(owner, margins[code], len(labels)), labels))
 
 
