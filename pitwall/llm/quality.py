@@ -23,7 +23,8 @@ DIMENSIONS = 16
 GRAMS = (2, 3, 4)
 #: Labelled documents of each class to learn from.
 SAMPLE = 3000
-EPOCHS = 4
+#: Documents shown in training, over and over where there are fewer.
+STEPS = 24_000
 RATE = 0.5
 
 
@@ -96,10 +97,10 @@ def train(documents: DataFrame) -> Model:
         return Model(np.zeros(1 << TABLE_BITS, np.float32), 0.0)
     ids = [rows["ids"][i].values.to_numpy() for i in range(len(labels))]
     shares = [rows["shares"][i].values.to_numpy() for i in range(len(labels))]
-    steps, done = EPOCHS * len(labels), 0
-    for _ in range(EPOCHS):
+    epochs, done = -(-STEPS // len(labels)), 0
+    for _ in range(epochs):
         for i in rng.permutation(len(labels)):
-            rate = RATE * (1 - done / steps)
+            rate = RATE * (1 - done / (epochs * len(labels)))
             hidden = shares[i] @ vectors[ids[i]]
             logits = output @ hidden + bias
             wrong = np.exp(logits - logits.max())
