@@ -9,13 +9,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.session import shared_root
+from pitwall.session import run_folder
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Write a DataFrame to the shared checkpoint folder and go on from there."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
+    """Write a DataFrame below the shared folder and go on from there.
+
+    A written table is computed once, where a checkpoint runs its last stage twice, and its
+    size is known when later joins are planned.
+    """
+    path = run_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def map_groups(df: DataFrame, key: str, func: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -55,7 +60,7 @@ def components(edges: DataFrame) -> DataFrame:
     A component is named by its smallest node; nodes without an edge are absent.
     Alternating large-star and small-star steps hang every node on the smallest one
     near it, so the number of steps grows with the logarithm of a component's size
-    and no step gathers a component. Each step is checkpointed.
+    and no step gathers a component. Each step is written out.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges, before = materialise(edges), None
