@@ -45,6 +45,12 @@ def decide(
     return F.when(better_1, code_1).when(better_2, code_2).otherwise(F.lit(tie))
 
 
+def winning_side(finish_1: Column, finish_2: Column, laps_1: Column, laps_2: Column) -> Column:
+    """1 or 2 for the side that finished ahead, or else completed more laps; 0 for a tie."""
+    by_laps = F.when(laps_1 > laps_2, 1).when(laps_2 > laps_1, 2).otherwise(0)
+    return F.when(finish_1 < finish_2, 1).when(finish_2 < finish_1, 2).otherwise(by_laps)
+
+
 def long_form(df: DataFrame, keep: Sequence[str], sides: Sequence[Mapping[str, Column]]) -> DataFrame:
     """One row per side of each pair row, in a single pass (``inline`` of an array of
     structs) instead of one scan per side."""

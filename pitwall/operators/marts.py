@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.pairing import decide, pair_within_group
+from pitwall.functions.pairing import decide, pair_within_group, winning_side
 from pitwall.functions.rounding import div_round, mean_rounded, round_half_away
 from pitwall.schemas import PAIRING, WEEKEND
 
@@ -95,13 +95,8 @@ def _result_h2h(classified: DataFrame, races: DataFrame, winner_column: str) ->
     f1, f2 = F.col("d1.finish_position"), F.col("d2.finish_position")
     l1, l2 = F.col("d1.laps_completed"), F.col("d2.laps_completed")
     c1, c2 = F.col("d1.driver_code"), F.col("d2.driver_code")
-    by_finish = f1.isNotNull() & f2.isNotNull() & (f1 != f2)
-    by_laps = l1.isNotNull() & l2.isNotNull() & (l1 != l2)
-    winner = (
-        F.when(by_finish, F.when(f1 < f2, c1).otherwise(c2))
-        .when(by_laps, F.when(l1 > l2, c1).otherwise(c2))
-        .otherwise(F.lit("TIE"))
-    )
+    side = winning_side(f1, f2, l1, l2)
+    winner = decide(side == 1, side == 2, c1, c2)
     side_fields = {
         "grid": "grid",
         "finish_position": "finish",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.pairing import long_form, select_pairing
+from pitwall.functions.pairing import long_form, select_pairing, winning_side
 from pitwall.functions.rounding import div_round, mean_rounded
 from pitwall.schemas import PAIRING, SEASON
 
@@ -567,38 +567,29 @@ def pace_consistency_stats(pace: DataFrame, race_h2h: DataFrame, sel=None) -> Da
     )
 
 
-def race_time_gap(lap_pace: DataFrame, race_h2h: DataFrame, sel=None) -> DataFrame:
-    """Per pairing and round: total time over laps both sides kept, and the gap.
+def _shared_laps(lap_pace: DataFrame) -> DataFrame:
+    """Each lap that two entries of a team both have, as sides ``a`` and ``b``, in both orders.
 
-    Matching every side-1 lap row with every side-2 lap row of the same lap would
-    multiply rows when codes repeat within a team. Instead laps are first summed per
-    (weekend, team, code, lap) as (total_ms, n); a match of the two sides then
-    contributes total_1 x n_2 and total_2 x n_1, which is the same sum without
-    emitting the pairs.
+    A team's times of one lap meet in one small array, so the lap table is read and
+    shuffled once, without a join with itself.
     """
-    ms = F.round(F.col("lap_time_s") * 1000).cast("bigint")
-    per_lap = lap_pace.groupBy(
-        "series_id", "season", "round", "round_label", "constructor_id", "driver_code", "lap_number"
-    ).agg(F.sum(ms).alias("total_ms"), F.count(F.lit(1)).alias("n"))
-    pairs = pairing_keys(race_h2h, sel).where(F.col("driver_1_code") != F.col("driver_2_code"))
+    entry = F.struct("driver_id", "driver_code", F.round(F.col("lap_time_s") * 1000).cast("bigint").alias("ms"))
+    keys = ["series_id", "season", "round", "round_label", "constructor_id"]
+    laps = lap_pace.where(F.col("constructor_id").isNotNull()).groupBy(*keys, "lap_number")
+    sides = laps.agg(F.collect_list(entry).alias("times")).select(*keys, "times", F.explode("times").alias("a"))
+    return sides.select(*keys, "a", F.explode("times").alias("b"))
 
-    def side(n: int) -> DataFrame:
-        s = per_lap.select(
-            "series_id",
-            "season",
-            "round",
-            *(["round_label"] if n == 1 else []),
-            "constructor_id",
-            F.col("driver_code").alias(f"driver_{n}_code"),
-            "lap_number",
-            F.col("total_ms").alias(f"t{n}"),
-            F.col("n").alias(f"n{n}"),
-        )
-        return pairs.join(s, ["series_id", "season", "constructor_id", f"driver_{n}_code"], "inner")
 
-    matched = side(1).join(side(2), K + ["round", "lap_number"], "inner")
-    totals = matched.groupBy(*K, "round", "round_label").agg(
-        F.sum(F.col("t1") * F.col("n2")).alias("ms1"), F.sum(F.col("t2") * F.col("n1")).alias("ms2")
+def race_time_gap(lap_pace: DataFrame, race_h2h: DataFrame, sel=None) -> DataFrame:
+    """Per pairing and round: total time over laps both sides kept, and the gap."""
+    pairs = pairing_keys(race_h2h, sel).where(F.col("driver_1_code") != F.col("driver_2_code"))
+    codes = [F.col("a.driver_code").alias("driver_1_code"), F.col("b.driver_code").alias("driver_2_code")]
+    totals = (
+        _shared_laps(lap_pace)
+        .where("a.driver_code <> b.driver_code")
+        .groupBy("series_id", "season", "constructor_id", *codes, "round", "round_label")
+        .agg(F.sum("a.ms").alias("ms1"), F.sum("b.ms").alias("ms2"))
+        .join(pairs, K)
     )
     totals = totals.where((F.col("ms1") > 0) & (F.col("ms2") > 0))
     faster = F.when(F.col("ms1") < F.col("ms2"), F.col("driver_1_code")).when(
@@ -616,6 +607,45 @@ def race_time_gap(lap_pace: DataFrame, race_h2h: DataFrame, sel=None) -> DataFra
     )
 
 
+def teammate_pace_delta(lap_pace: DataFrame) -> DataFrame:
+    """Race pace head-to-head: per weekend, the median lap time gap over the laps both teammates kept.
+
+    The gap is driver 2's time minus driver 1's, so above 0 driver 1 was faster. Drivers
+    are matched by id; missing or shared codes don't matter.
+    """
+    laps = _shared_laps(lap_pace).where("a.driver_id < b.driver_id")
+    drivers = [F.col(f"{s}.driver_{f}").alias(f"driver_{n}_{f}") for n, s in ((1, "a"), (2, "b")) for f in ("id", "code")]
+    gaps = laps.groupBy("series_id", "season", "round", "round_label", "constructor_id", *drivers).agg(
+        F.count(F.lit(1)).alias("shared_laps"), F.percentile(F.expr("b.ms - a.ms"), F.lit(0.5)).alias("gap_ms")
+    )
+    faster = F.when(F.col("gap_ms") > 0, F.col("driver_1_id")).when(F.col("gap_ms") < 0, F.col("driver_2_id"))
+    return gaps.withColumn("median_gap_s", F.col("gap_ms") * 10 / 10000).withColumn("faster_driver_id", faster).drop("gap_ms")
+
+
+def pairing_form_trend(race_h2h: DataFrame, rounds: int = 5) -> DataFrame:
+    """Race form: each teammate's share of wins over the last ``rounds`` races of the two.
+
+    Races that they did not run together are skipped; ties count as races without a winner.
+    """
+    side = winning_side(*map(F.col, ("driver_1_finish", "driver_2_finish", "driver_1_laps", "driver_2_laps")))
+    pair = ["series_id", "season", "constructor_id", "driver_1_id", "driver_2_id"]
+    recent = Window.partitionBy(*pair).orderBy("round").rowsBetween(1 - rounds, Window.currentRow)
+    shares = [F.avg((side == n).cast("int")).over(recent).alias(f"d{n}_win_share") for n in (1, 2)]
+    return race_h2h.select(
+        "series_id",
+        "season",
+        "round",
+        "round_label",
+        "constructor_id",
+        "driver_1_id",
+        "driver_1_code",
+        "driver_2_id",
+        "driver_2_code",
+        F.count(F.lit(1)).over(recent).cast("int").alias("rounds_in_window"),
+        *shares,
+    )
+
+
 def lap_pace_filtered(lap_pace: DataFrame, race_h2h: DataFrame, sel=None, round_no: int | None = None) -> DataFrame:
     """Both drivers' kept laps per pairing and round the pairing raced."""
     rounds = select_pairing(race_h2h, sel).select(*K, "round").distinct()

@@ -497,6 +497,14 @@ def race_time_gap(spark, data_dir):
     return serving.race_time_gap(b.mart_lap_pace, b.mart_race_h2h)
 
 
+def teammate_pace_delta(spark, data_dir):
+    return serving.teammate_pace_delta(_build(spark, data_dir).mart_lap_pace)
+
+
+def pairing_form_trend(spark, data_dir):
+    return serving.pairing_form_trend(_build(spark, data_dir).mart_race_h2h)
+
+
 def rounds_available(spark, data_dir):
     return serving.rounds_available(_build(spark, data_dir).mart_race_h2h)
 

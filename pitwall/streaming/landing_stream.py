@@ -56,8 +56,12 @@ def start_stream_landing(
     tables = list(sources)
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read the files once for all feeds
         frames = {t: batch.where(F.col("_table") == t).drop("_table") for t in tables}
-        landing.land_batch(spark, frames, raw_path, quarantine_path=quarantine_path, batch_label=str(batch_id))
+        try:
+            landing.land_batch(spark, frames, raw_path, quarantine_path=quarantine_path, batch_label=str(batch_id))
+        finally:
+            batch.unpersist()
 
     writer = feed_streams(spark, sources, max_files_per_trigger).writeStream.foreachBatch(land).option(
         "checkpointLocation", checkpoint_path

@@ -157,6 +157,28 @@ def test_race_time_gap_common_laps(spark):
     assert (r["d1_total_time"], r["d2_total_time"], r["time_gap_s"], r["faster_driver"]) == (181.0, 182.0, 1.0, "ZED")
 
 
+def test_teammate_pace_delta_over_shared_laps(spark):
+    laps = [("alder", 1, "1:30.000"), ("alder", 2, "1:31.000"), ("alder", 3, "1:35.000"), ("alder", 4, "1:30.000"),
+            ("birch", 1, "1:30.500"), ("birch", 2, "1:31.200"), ("birch", 3, "1:34.000")]
+    shared_code = fb.driver("birch", "ZED", "Ann", "Birch")
+    res = [results_row(1, [fb.result(ALDER, NORTH, 1, 1), fb.result(shared_code, NORTH, 2, 2)])]
+    gaps = serving.teammate_pace_delta(_pace(spark, laps, res).mart_lap_pace)
+    assert collect(gaps, "driver_1_id", "driver_2_id", "shared_laps", "median_gap_s", "faster_driver_id") == [
+        ("alder", "birch", 3, 0.2, "alder")
+    ]
+
+
+def test_pairing_form_trend_skips_rounds_apart(spark):
+    ahead, behind = (1, 2), (2, 1)
+    rounds = {1: ahead, 2: (None, None), 3: behind, 5: ahead, 6: behind, 7: behind}
+    res = [results_row(r, [fb.result(ALDER, NORTH, 1, a), fb.result(BIRCH, NORTH, 2, b)]) for r, (a, b) in rounds.items()]
+    res.append(results_row(4, [fb.result(ALDER, NORTH, 1, 1)]))
+    trend = serving.pairing_form_trend(Build(fb.tables(spark, calendar=cal(*range(1, 8)), results=res)).mart_race_h2h)
+    assert collect(trend, "round", "rounds_in_window", "d1_win_share", "d2_win_share") == [
+        (1, 1, 1.0, 0.0), (2, 2, 0.5, 0.0), (3, 3, 1 / 3, 1 / 3), (5, 4, 0.5, 0.25), (6, 5, 0.4, 0.4), (7, 5, 0.2, 0.6)
+    ]
+
+
 def test_sparse_season_and_qualifying_only(spark):
     res = [results_row(1, [fb.result(ALDER, NORTH, 1, 1), fb.result(BIRCH, NORTH, 2, 2)])]
     q = [quali_row(1, [fb.qualifying(ALDER, NORTH, "1:21.000"), fb.qualifying(BIRCH, NORTH, "1:21.100")]),
