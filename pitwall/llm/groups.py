@@ -57,26 +57,25 @@ def group_bounds(keys: np.ndarray) -> np.ndarray:
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the edges ``a``-``b`` (64-bit): ``node``, ``component``.
 
-    A component is named by its smallest node; nodes without an edge are absent.
-    Alternating large-star and small-star steps hang every node on the smallest one
-    near it, so the number of steps grows with the logarithm of a component's size
-    and no step gathers a component. Each step is written out.
+    A component is named by one of its nodes; nodes without an edge are absent. Edges
+    that already hang every ``a`` on one node ``b`` are taken as they are. Others go
+    through alternating large-star and small-star steps, which hang every node on the
+    smallest one near it, so the number of steps grows with the logarithm of a
+    component's size and no step gathers a component. Each step is written out;
+    ``edges`` are read several times and should be a written table too.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = materialise(edges), None
+    edges = edges.where("a <> b").select("a", "b")
     while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before or state[0] == 0:
-            break
-        before = state
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        hung = edges.selectExpr("inline(array(struct(a AS node, b AS root), struct(b AS node, b AS root)))")
+        hung = hung.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("other"))
+        if hung.agg(F.count_if(F.col("component") != F.col("other"))).first()[0] == 0:
+            return hung.select("node", "component")
+        both = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         near = large.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = materialise(near.unionByName(least.withColumnRenamed("low", "b")).distinct())
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
 def number_rows(df: DataFrame, group: str, order: list[str], slot: str, bins: int = 1024) -> DataFrame:

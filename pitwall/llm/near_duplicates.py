@@ -95,7 +95,10 @@ def _sketches(size: int):
 
 
 def _families(least: float):
-    """Hang texts of a region on each other where signatures agree: edges ``a``-``b``."""
+    """Hang texts of a region together where signatures agree: edges ``a``-``b``.
+
+    Texts that chains of such pairs join all hang on the smallest node among them.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         bounds = group_bounds(table["region"].to_numpy())
@@ -107,15 +110,15 @@ def _families(least: float):
             begin, end = int(bounds[g]), int(bounds[g + 1])
             values = np.frombuffer(b"".join(signatures.slice(begin, end - begin).to_pylist()), np.uint8)
             values = values.reshape(end - begin, -1)
-            rest, heads = np.arange(end - begin), []
+            rest, heads = np.argsort(nodes[begin:end]), []
             while len(rest) or heads:
                 if not heads:
-                    heads, rest = [rest[0]], rest[1:]
+                    root, heads, rest = rest[0], [rest[0]], rest[1:]
                 head = heads.pop()
                 near = (values[rest] == values[head]).sum(axis=1) >= least * values.shape[1]
                 if near.any():
                     found_a.append(nodes[begin + rest[near]])
-                    found_b.append(np.full(int(near.sum()), nodes[begin + head]))
+                    found_b.append(np.full(int(near.sum()), nodes[begin + root]))
                     heads.extend(rest[near])
                     rest = rest[~near]
                 if not len(rest):
@@ -158,12 +161,14 @@ def _confirm(size: int, percent: int):
     """Links between texts of a block on their full sets, as edges between their labels.
 
     Where rows are marked ``probe``, these are compared with all others. Elsewhere all
-    are, and a text that is already linked needs no second link.
+    are, a text that is already linked needs no second link, and linked texts hang on one
+    of them, if possible one marked ``shared``, which other blocks hold too.
     """
 
     def run(table: pa.Table) -> pa.Table:
         bounds = group_bounds(table["block"].to_numpy())
         all_labels, all_probes = table["label"].to_numpy(), table["probe"].to_numpy()
+        all_shared = table["shared"].to_numpy()
         found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
             if end - begin < 2:
@@ -176,10 +181,11 @@ def _confirm(size: int, percent: int):
             member = np.zeros(len(names), bool)
             rest, queue = np.ones(end - begin, bool), np.flatnonzero(probes).tolist()
             spanning = not queue
+            order = np.lexsort((labels, ~all_shared[begin:end]))
             while queue or (spanning and rest.any()):
                 if not queue:
-                    queue = [int(np.argmax(rest))]
-                    rest[queue[0]] = False
+                    root = int(order[np.argmax(rest[order])])
+                    queue, rest[root] = [root], False
                 head = queue.pop()
                 mine = ranks[edges[head] : edges[head + 1]]
                 member[mine] = True
@@ -190,15 +196,16 @@ def _confirm(size: int, percent: int):
                     rest[near] = False
                     queue.extend(near.tolist())
                 others = np.unique(labels[near])
-                found_a.append(np.full(len(others), labels[head]))
-                found_b.append(others)
+                one = np.full(len(others), labels[root if spanning else head])
+                found_a.append(others if spanning else one)
+                found_b.append(one if spanning else others)
         return pa.table({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
 
     return run
 
 
 def _links(families: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Confirmed links inside families, enough of them to hold every component together.
+    """Components of the confirmed links inside families: ``node``, ``component``.
 
     A family is dealt into blocks. Each block is compared within itself and with the
     first block, which nearly always joins the family's bulk. What stays outside its
@@ -218,24 +225,24 @@ def _links(families: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     families = families.withColumnRenamed("component", "family")
     blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     families = materialise(families.join(blocks, "family").withColumn("part", part_of("blocks")))
-    near = families.where("part > 0").select("family", "node", "part")
-    near = near.unionByName(families.where("part = 0").select("family", "node", numbers("blocks").alias("part")))
-    links = confirmed(
-        near.select("node", F.xxhash64("family", "part").alias("block"), F.col("node").alias("label"), F.lit(False).alias("probe"))
-    )
-    wide = families.where("blocks > 1")
-    if wide.isEmpty():
-        return links
-    wide = wide.join(components(links), "node", "left").withColumn("label", F.coalesce("component", "node"))
-    wide = materialise(wide.drop("component"))
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    dealt = F.when(F.col("part") == 0, everywhere).otherwise(F.array("part"))
+    near = families.select("family", "node", F.expr("part = 0").alias("shared"), F.explode(dealt).alias("part"))
+    near = near.select("node", F.xxhash64("family", "part").alias("block"), F.col("node").alias("label"), F.lit(False).alias("probe"), "shared")
+    placed = families.join(components(confirmed(near)), "node", "left")
+    placed = materialise(placed.withColumn("label", F.coalesce("component", "node")).drop("component"))
+    wide = placed.where("blocks > 1")
     bulk = wide.groupBy("family", "label").count().groupBy("family").agg(F.max_by("label", "count").alias("bulk"))
-    outside = wide.join(bulk, "family").where("label <> bulk").drop("bulk", "part")
+    outside = materialise(wide.join(bulk, "family").where("label <> bulk").drop("bulk", "part"))
+    if outside.isEmpty():
+        return placed.select("node", F.col("label").alias("component"))
     lots = outside.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("lots"))
     probes = outside.join(lots, "family").withColumn("lot", part_of("lots")).withColumn("part", numbers("blocks"))
     others = wide.join(lots, "family").withColumn("lot", numbers("lots"))
     rows = probes.withColumn("probe", F.lit(True)).unionByName(others.withColumn("probe", F.lit(False)))
-    rows = rows.select("node", F.xxhash64("family", "lot", "part").alias("block"), "label", "probe")
-    return links.unionByName(confirmed(rows))
+    rows = rows.select("node", F.xxhash64("family", "lot", "part").alias("block"), "label", "probe", F.lit(False).alias("shared"))
+    joined = components(confirmed(rows)).select(F.col("node").alias("label"), "component")
+    return placed.join(joined, "label", "left").select("node", F.coalesce("component", "label").alias("component"))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -265,11 +272,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     )
     regions, alike = _regions(nodes.select("node", "signature"))
     near = map_groups(regions, "region", _families(percent / 100 - SLACK), "a long, b long")
-    families = components(near if alike is None else near.unionByName(alike))
+    families = components(materialise(near if alike is None else near.unionByName(alike)))
     wanted = nodes.select("node", "doc_id", "text_hash").join(families, "node")
     texts = documents.join(wanted.select("node", "doc_id", "text_hash"), ["doc_id", "text_hash"])
     texts = materialise(texts.select("node", "text").dropDuplicates(["node"]))
-    groups = components(_links(families, texts, shingle_words, percent))
+    groups = _links(families, texts, shingle_words, percent)
     groups = nodes.select("high", "low", "doc_id", "node").join(groups, "node", "left")
     groups = groups.withColumn("component", F.coalesce("component", "node"))
     least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
