@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import ntz_literal
 from pitwall.operators import narratives as nar
-from pitwall.operators import quality, serving
+from pitwall.operators import quality, reviews, serving
 from pitwall.operators import marts as mart_ops
 from pitwall.plans import refresh
 from pitwall.plans.build import BUILT_TABLES, Build
@@ -505,6 +505,29 @@ def pairing_form_trend(spark, data_dir):
     return serving.pairing_form_trend(_build(spark, data_dir).mart_race_h2h)
 
 
+def dnf_points_cost(spark, data_dir):
+    b = _build(spark, data_dir)
+    return reviews.dnf_points_cost(b.classified_results, b.merged_laps)
+
+
+def stint_pace(spark, data_dir):
+    b = _build(spark, data_dir)
+    return reviews.stint_pace(b.mart_lap_pace, b.stg_pit_stops)
+
+
+def points_reconciliation(spark, data_dir):
+    b = _build(spark, data_dir)
+    return reviews.points_reconciliation(b.stg_driver_standings, b.stg_results, b.stg_sprint_results)
+
+
+def plan_reloads(spark, data_dir):
+    """Gaps in the landed feeds as of the day of the latest landing."""
+    b = _build(spark, data_dir)
+    landed = {name: b.tables[feed.table] for name, feed in feeds.FEEDS.items() if name != "schedule"}
+    as_of = refresh.latest_fetch(b.tables, (*FEED_TABLES, "lap_timings")).date()
+    return reviews.plan_reloads(b.stg_schedule, landed, b.tables["lap_timings"], as_of)
+
+
 def rounds_available(spark, data_dir):
     return serving.rounds_available(_build(spark, data_dir).mart_race_h2h)
 

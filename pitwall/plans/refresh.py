@@ -219,9 +219,9 @@ def incremental_mart_refresh(tables: Tables, cutoff, marts_root: str) -> DataFra
     return touched
 
 
-def latest_fetch(tables: Tables):
-    """Latest ``fetched_at`` over the feed tables (one aggregate row)."""
-    parts = [tables[name].agg(F.max("fetched_at").alias("m")) for name in FEED_TABLES]
+def latest_fetch(tables: Tables, names=FEED_TABLES):
+    """Latest ``fetched_at`` over the tables in ``names`` (one aggregate row)."""
+    parts = [tables[name].agg(F.max("fetched_at").alias("m")) for name in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
