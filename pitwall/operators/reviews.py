@@ -1,11 +1,13 @@
-"""Season reviews: what non-finishes cost, how pace fades in a stint, whether published
-points add up, and which weekends must be loaded again."""
+"""Season reviews: driver ratings across teams, what non-finishes cost, how pace fades in a
+stint, whether published points add up, and which weekends must be loaded again."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,3 +115,40 @@ def plan_reloads(schedule: DataFrame, landed: Mapping[str, DataFrame], lap_timin
     due = schedule.where(F.col("race_date") < F.lit(as_of)).select(*WEEKEND, "race_date", F.explode(needed).alias("feed"))
     gap = F.when(F.col("short").isNull(), "missing").when(F.col("short"), "partial")
     return due.join(found, [*WEEKEND, "feed"], "left").select(*WEEKEND, "race_date", "feed", gap.alias("gap")).where("gap IS NOT NULL")
+
+
+def _rate_series(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Ratings of one series from ``n`` comparisons and ``total`` gap per pair of drivers."""
+    names, ids = np.unique(np.concatenate([pairs["driver_1_id"], pairs["driver_2_id"]]).astype(str), return_inverse=True)
+    one, two = ids[: len(pairs)], ids[len(pairs) :]
+    group, before = np.arange(len(names)), None
+    while before is None or (group != before).any():
+        before = group.copy()
+        least = np.minimum(group[one], group[two])
+        np.minimum.at(group, one, least)
+        np.minimum.at(group, two, least)
+    system, gaps = np.zeros((len(names), len(names))), np.zeros(len(names))
+    for i, j, sign in ((one, one, 1), (two, two, 1), (one, two, -1), (two, one, -1)):
+        np.add.at(system, (i, j), sign * pairs["n"].to_numpy())
+    np.add.at(gaps, one, pairs["total"].to_numpy())
+    np.add.at(gaps, two, -pairs["total"].to_numpy())
+    comparisons = np.diag(system).astype(np.int64)
+    # Gaps fix ratings up to a constant per group; this term makes each group's mean 0.
+    ratings = np.linalg.solve(system + (group[:, None] == group), gaps)
+    series = pairs["series_id"].iloc[0]
+    return pd.DataFrame(
+        {"series_id": series, "driver_id": names, "group_driver_id": names[group], "comparisons": comparisons, "rating_ms": ratings}
+    )
+
+
+def driver_ratings(qualifying_h2h: DataFrame) -> DataFrame:
+    """One qualifying pace rating per driver, in ms; lower is faster.
+
+    Ratings are the least-squares fit to all gaps between teammates who both set a time,
+    with mean 0 over each group of drivers that chains of teammates link. Gaps are summed
+    per pair of drivers first, so a task holds the pairs of one series, not its races.
+    """
+    pairs = qualifying_h2h.where("both_set_time").groupBy("series_id", "driver_1_id", "driver_2_id")
+    pairs = pairs.agg(F.count(F.lit(1)).alias("n"), F.sum("gap_ms").alias("total"))
+    schema = "series_id string, driver_id string, group_driver_id string, comparisons bigint, rating_ms double"
+    return pairs.groupBy("series_id").applyInPandas(_rate_series, schema)

@@ -505,6 +505,10 @@ def pairing_form_trend(spark, data_dir):
     return serving.pairing_form_trend(_build(spark, data_dir).mart_race_h2h)
 
 
+def driver_ratings(spark, data_dir):
+    return reviews.driver_ratings(_build(spark, data_dir).mart_qualifying_h2h)
+
+
 def dnf_points_cost(spark, data_dir):
     b = _build(spark, data_dir)
     return reviews.dnf_points_cost(b.classified_results, b.merged_laps)

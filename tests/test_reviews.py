@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pitwall.operators import reviews
 from pitwall.plans.build import Build
 from tests import feeds_builder as fb
@@ -53,3 +55,12 @@ def test_reloads_list_missing_and_partial_feeds(spark):
     assert collect(due, "round", "feed", "gap") == [(1, "laps", "partial")]
     due = reviews.plan_reloads(Build(tables).stg_schedule, {"results": tables["race_result_feed"]}, laps, dt.date(2031, 1, 1))
     assert collect(due, "round", "feed", "gap") == [(1, "laps", "partial"), (2, "laps", "missing"), (2, "results", "missing")]
+
+
+def test_ratings_link_drivers_through_shared_teammates(spark):
+    rows = [("s", "a", "b", -100, True), ("s", "a", "b", -300, True), ("s", "b", "c", -100, True), ("s", "x", "y", 50, True), ("s", "a", "x", None, False)]
+    pairs = spark.createDataFrame(rows, "series_id string, driver_1_id string, driver_2_id string, gap_ms int, both_set_time boolean")
+    ratings = {r.driver_id: (r.group_driver_id, r.comparisons, r.rating_ms) for r in reviews.driver_ratings(pairs).collect()}
+    wanted = {"a": ("a", 2, -500 / 3), "b": ("a", 3, 100 / 3), "c": ("a", 1, 400 / 3), "x": ("x", 1, 25), "y": ("x", 1, -25)}
+    assert ratings == {name: (group, n, pytest.approx(value)) for name, (group, n, value) in wanted.items()}
+    assert reviews.driver_ratings(pairs.limit(0)).isEmpty()
