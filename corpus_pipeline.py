@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import toxicity
 from pitwall.llm.decontamination import find_benchmark
-from pitwall.llm.near_duplicates import near_duplicates
+from pitwall.llm.near_duplicates import drop_copies
 from pitwall.llm.packing import pack
 from pitwall.llm.queries import TOXIC, toxicity_model
 from pitwall.llm.repeated_passages import cut_repeats
@@ -26,9 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group that shares four fifths of its five-word runs."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    """Keep one row, that of smallest id, of each group that shares four fifths of its five-word runs."""
+    return drop_copies(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

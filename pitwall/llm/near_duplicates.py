@@ -245,17 +245,10 @@ def _links(families: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return placed.join(joined, "label", "left").select("node", F.coalesce("component", "label").alias("component"))
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose word shingles agree to ``percent`` or more (Jaccard).
+def _grouped(documents: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Sketches of all rows, and for each distinct set (``high``, ``low``) the ``first`` document of its group.
 
-    Reads ``doc_id`` (64-bit) and ``text``; returns one row per document: ``doc_id``,
-    ``n_shingles`` (size of its set), ``component_id`` (smallest id that links lead to)
-    and ``kept`` (the document is the one its group keeps).
-
-    A document without text or words is in no group but its own. Rows that repeat an id
-    count as documents of that id, so equal ones are kept or dropped together. A
-    document without an id is kept only if no document with an id has an equal set.
-    Copies with equal sets are one text from the start, however many there are.
+    First is the smallest id, then ids that are null, then the smallest hash of the text.
     """
     documents = documents.select("doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
     sketches = materialise(
@@ -264,23 +257,61 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
             "doc_id long, text_hash long, n_shingles long, high long, low long, signature binary",
         )
     )
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     nodes = materialise(
         sketches.where("n_shingles > 0")
         .groupBy("high", "low", "signature")
-        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
+        .agg(F.min(order).alias("first"))
         .select("high", "low", "signature", "first.doc_id", "first.text_hash", F.monotonically_increasing_id().alias("node"))
     )
     regions, alike = _regions(nodes.select("node", "signature"))
     near = map_groups(regions, "region", _families(percent / 100 - SLACK), "a long, b long")
     families = components(materialise(near if alike is None else near.unionByName(alike)))
-    wanted = nodes.select("node", "doc_id", "text_hash").join(families, "node")
-    texts = documents.join(wanted.select("node", "doc_id", "text_hash"), ["doc_id", "text_hash"])
+    wanted = nodes.select("node", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).join(families.select("node"), "node")
+    texts = documents.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
     texts = materialise(texts.select("node", "text").dropDuplicates(["node"]))
     groups = _links(families, texts, shingle_words, percent)
-    groups = nodes.select("high", "low", "doc_id", "node").join(groups, "node", "left")
+    groups = nodes.select("high", "low", "doc_id", "text_hash", "node").join(groups, "node", "left")
     groups = groups.withColumn("component", F.coalesce("component", "node"))
-    least = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    groups = groups.join(least, "component").select("high", "low", "component_id")
+    least = groups.groupBy("component").agg(F.min(order).alias("first"))
+    return sketches, groups.join(least, "component").select("high", "low", "first")
+
+
+def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose word shingles agree to ``percent`` or more (Jaccard).
+
+    Reads ``doc_id`` (64-bit) and ``text``; returns one row per document: ``doc_id``,
+    ``n_shingles`` (size of its set), ``component_id`` (smallest id that links lead to)
+    and ``kept`` (the document is the one its group keeps).
+
+    A document without text or words is in no group but its own. Rows that repeat an id
+    count as documents of that id, so equal ones are kept or dropped together. A
+    document without an id is kept only if its group has no document with an id.
+    Copies with equal sets are one text from the start, however many there are.
+    To filter a table, use ``drop_copies``, which decides by row.
+    """
+    sketches, groups = _grouped(documents, shingle_words, percent)
+    groups = groups.select("high", "low", F.col("first.doc_id").alias("component_id"))
     result = sketches.drop("signature", "text_hash").join(groups, ["high", "low"], "left")
     result = result.withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
     return result.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def drop_copies(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one row of each group of ``near_duplicates``, with all columns of ``documents``.
+
+    It is the one of smallest id; ids may repeat or be null, and null ones come last. Rows of
+    one id and text count as one, whatever their other columns hold. Texts without words
+    copy nothing, so of these only rows that are equal in every column become one.
+    """
+    columns = documents.columns
+    worded = F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
+
+    def named(doc_id: str) -> Column:
+        return F.coalesce(doc_id, F.lit((1 << 63) - 1)).alias("_id")
+
+    _, groups = _grouped(documents, shingle_words, percent)
+    first = groups.select(named("first.doc_id"), F.col("first.text_hash").alias("_hash")).distinct()
+    rows = documents.where(worded).groupBy(named("doc_id"), F.xxhash64("text").alias("_hash"))
+    rows = rows.agg(F.min_by(F.struct(*columns), F.xxhash64(*columns)).alias("_row"))
+    return rows.join(first, ["_id", "_hash"]).select("_row.*").unionByName(documents.where(~worded).distinct())

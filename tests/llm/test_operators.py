@@ -12,7 +12,7 @@ from pitwall.llm import quality, toxicity
 from pitwall.llm.decontamination import find_benchmark, words_of
 from pitwall.llm.labels import labelled_sample
 from pitwall.llm.license_notices import find_licenses
-from pitwall.llm.near_duplicates import near_duplicates
+from pitwall.llm.near_duplicates import drop_copies, near_duplicates
 from pitwall.llm.packing import pack
 from pitwall.llm.queries import TOXIC
 from pitwall.llm.repeated_passages import cut_repeats
@@ -61,6 +61,20 @@ def test_near_duplicates_match_all_pairs(documents):
             assert (row.component_id, row.kept) == (group[row.doc_id], group[row.doc_id] == row.doc_id)
 
 
+def test_one_row_of_each_group_stays(spark):
+    text, near, other = " ".join(BASE), " ".join([*BASE[:-1], "end"]), " ".join(reversed(BASE))
+    rows = [(7, text), (7, text), (5, other), (5, near), (None, near), (None, text), (None, "two words"), (None, "two words")]
+    rows += [(8, ""), (8, ""), (9, None), (None, " ")]
+    kept = drop_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    expected = [(5, other), (5, near), (None, "two words"), (8, ""), (9, None), (None, " ")]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))
+
+
+def test_near_copies_without_an_id_are_dropped(spark):
+    rows = [(3, " ".join(BASE)), (None, " ".join([*BASE[:-1], "end"]))]
+    assert [r.doc_id for r in drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [3]
+
+
 def test_repeats_are_cut_from_later_documents(documents):
     first = {}
     for i, text, *_ in ROWS:
