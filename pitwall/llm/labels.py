@@ -12,6 +12,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
     ``usable`` says by ``doc_id`` which documents may be learnt from. The choice is by a hash
     of the id, so it is the same in every run. Labels that are null or contradict each
     other are left out. The chosen ids are few by construction and are sent to the texts.
+    Where rows repeat an id, the text of the smallest hash stands for it.
     """
     known = (
         labels.where(F.col("doc_id").isNotNull() & usable)
@@ -23,4 +24,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
     order = F.xxhash64("doc_id")
     chosen = known.where("label = 0").orderBy(order).limit(limit)
     chosen = chosen.unionByName(known.where("label = 1").orderBy(order).limit(limit))
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    found = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id").agg(F.min_by("text", F.xxhash64("text")).alias("text"), F.min("label").alias("label"))

@@ -162,6 +162,14 @@ def test_classifiers_learn_on_held_out_texts(spark):
         assert sum((r.score >= limit) == (r.label == 1) for r in scored) >= least * len(scored)
 
 
+def test_labelled_sample_has_one_row_per_id(spark):
+    rows = [(1, f"text {i}", i % 3) for i in range(50)] + [(2, "other", 0), (2, None, 0)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, part int")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, label int")
+    one, two = (labelled_sample(known.repartition(n), labels, "label", F.lit(True), 10).orderBy("doc_id").collect() for n in (1, 4))
+    assert one == two and [(r.doc_id, r.label) for r in one] == [(1, 1), (2, 0)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], KIND)
     benchmark = none.select(F.col("doc_id").alias("item_id"), "text")
