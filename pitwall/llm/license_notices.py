@@ -30,6 +30,10 @@ NOTICES = {
     "licensed under cc by sa 4 0": "cc-by-sa",
     "licensed under a creative commons attribution": "cc",
 }
+#: Edits allowed in a phrase that stands alone: two letters of "license" are often swapped.
+PHRASE_EDITS = 2
+#: Beginnings of phrases that must be exact, as one edit makes other words of them ("omit", "it").
+EXACT = ("mit ",)
 #: Characters of a notice for each edit allowed in it.
 CHARACTERS_PER_EDIT = 15
 
@@ -48,13 +52,15 @@ class Notice(NamedTuple):
     pattern: regex.Pattern
 
 
-def prepare(text: str, label: str) -> Notice:
+def prepare(text: str, label: str, edits: int | None = None) -> Notice:
     """A notice with its allowed edits, exact pieces (offset and text) and fuzzy pattern."""
     body = text.encode()
-    edits = len(body) // CHARACTERS_PER_EDIT
+    edits = len(body) // CHARACTERS_PER_EDIT if edits is None else edits
+    exact = next((e.encode() for e in EXACT if text.startswith(e)), b"")
     cuts = [len(body) * i // (edits + 1) for i in range(edits + 2)]
-    pieces = [(a, body[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    pattern = regex.compile(rb"(?b)(?<![^ ])(?:%b){e<=%d}(?![^ ])" % (regex.escape(body, literal_spaces=True), edits))
+    pieces = [(0, exact)] if exact else [(a, body[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    fuzzy = regex.escape(body[len(exact) :], literal_spaces=True)
+    pattern = regex.compile(rb"(?b)(?<![^ ])%b(?:%b){e<=%d}(?![^ ])" % (exact, fuzzy, edits))
     return Notice(body, label, edits, pieces, pattern)
 
 
@@ -78,7 +84,17 @@ def find_notice(text: bytes, notice: Notice) -> Iterator[tuple[int, int, int]]:
             done = match.end()
 
 
-def _scan(notices: list[Notice], phrases: dict[bytes, str]):
+def _occurrences(text: bytes, notices: list[Notice], short: list[Notice]) -> Iterator[tuple[Notice, int, int, int]]:
+    """All notices with begin, end and edits; of short ones, those with edits that are in no longer one."""
+    found = [(n, *place) for n in notices for place in find_notice(text, n)]
+    yield from found
+    for n in short:
+        for begin, end, edits in find_notice(text, n):
+            if edits and not any(a <= begin and end <= b for _, a, b, _ in found):
+                yield n, begin, end, edits
+
+
+def _scan(notices: list[Notice], short: list[Notice], phrases: dict[bytes, str]):
     def run(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
@@ -94,8 +110,7 @@ def _scan(notices: list[Notice], phrases: dict[bytes, str]):
                     "edits": edits,
                     "similarity": 1 - edits / len(n.text),
                 }
-                for n in notices
-                for begin, end, edits in find_notice(plain, n)
+                for n, begin, end, edits in _occurrences(plain, notices, short)
             ]
             rows.append((len(words), [{"label": label, "word": at} for at, label in sorted(base)], found))
         return pd.DataFrame(rows, columns=["n_words", "phrases", "notices"])
@@ -109,12 +124,14 @@ def find_licenses(documents: DataFrame, column: str = "licenses") -> DataFrame:
     Adds ``column``, replacing one of that name: a struct of ``n_words``, ``phrases``
     (exact ones: ``label`` and first ``word``, from 0) and ``notices`` (``label``,
     ``first_word``, ``last_word``, ``edits`` and ``similarity`` from 0 to 1). Words are
-    letters, digits and characters beyond ASCII. A null text has no words.
+    letters, digits and characters beyond ASCII. A null text has no words. A phrase with
+    edits counts as a notice.
     """
     notices = [prepare(text, label) for text, label in NOTICES.items()]
+    short = [prepare(text, label, PHRASE_EDITS) for text, label in PHRASES.items()]
     phrases = {b" %b " % phrase.encode(): label for phrase, label in PHRASES.items()}
     scan = F.pandas_udf(
-        _typed(_scan(notices, phrases)),
+        _typed(_scan(notices, short, phrases)),
         "n_words long, phrases array<struct<label: string, word: long>>, notices array<struct<"
         "label: string, first_word: long, last_word: long, edits: int, similarity: double>>",
     )

@@ -139,6 +139,13 @@ def test_notices_survive_typing_errors(spark):
     assert not found[3].notices and found[4].n_words == 0
 
 
+def test_misspelt_license_names_are_found(spark):
+    texts = ["Licensed under the MIT Licence", "Apache Lisence", "the Genral Public Licence", "omit license headers", "my license", "mit Lizenz"]
+    rows = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    found = [[(n.label, n.first_word, n.edits) for n in r.licenses.notices] for r in rows]
+    assert found == [[("mit", 3, 1)], [("apache", 0, 2)], [("gpl", 1, 2)], [], [], []]
+
+
 def test_top_products_with_ties_and_odd_rows(spark):
     rows = [(i, [i % 3, 1]) for i in range(40)] + [(90, None), (91, [1, None]), (None, [1, 1])]
     vectors = spark.createDataFrame(rows, "id long, vector array<long>")
