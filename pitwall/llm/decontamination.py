@@ -13,9 +13,11 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.groups import materialise
+
 #: Patterns sent to the executors at a time; larger benchmarks take several passes.
 PATTERNS_AT_ONCE = 200_000
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -59,8 +61,8 @@ class PatternTable:
             end += 1
 
 
-def _tables(items: Iterable[tuple[str | None, list[str]]], window: int) -> Iterator[list[PatternTable]]:
-    """Tables for all windows of the items, in lots of ``PATTERNS_AT_ONCE``."""
+def _tables(items: Iterable[tuple[str | None, list[str]]], window: int) -> Iterator[tuple[list[PatternTable], bool]]:
+    """Tables for all windows of the items, in lots of ``PATTERNS_AT_ONCE``; the last lot is the one not full."""
     lengths: dict[int, dict[Pattern, set[str]]] = {}
     count = 0
     for item, words in items:
@@ -70,9 +72,9 @@ def _tables(items: Iterable[tuple[str | None, list[str]]], window: int) -> Itera
             named.update([] if item is None else [item])
             count += 1
             if count == PATTERNS_AT_ONCE:
-                yield [PatternTable(n, patterns) for n, patterns in lengths.items()]
+                yield [PatternTable(n, patterns) for n, patterns in lengths.items()], True
                 lengths, count = {}, 0
-    yield [PatternTable(n, patterns) for n, patterns in lengths.items()]
+    yield [PatternTable(n, patterns) for n, patterns in lengths.items()], False
 
 
 def find_benchmark(
@@ -83,8 +85,10 @@ def find_benchmark(
     A passage is ``window`` consecutive words of an item, or all words of a shorter one.
     Adds ``column``, replacing one of that name: a struct of ``n_words``, ``words``
     (positions of hit words, ascending) and ``items`` (distinct ``item_id`` as strings,
-    ascending). Null texts have no words; an item without an id still hits words. The
-    benchmark is read through the driver in lots of a fixed size.
+    ascending). Null texts have no words; an item without an id still hits words.
+
+    The benchmark is read through the driver in lots of a fixed size. The hits of each full
+    lot are written out, by text, before the next one is read, so only one lot is in memory.
     """
     kind = "struct<n_words: bigint, words: array<int>, items: array<string>>"
     context = documents.sparkSession.sparkContext
@@ -106,11 +110,28 @@ def find_benchmark(
         return run
 
     items = ((r.item_id, words_of(r.text)) for r in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator())
-    result = documents.withColumn(column, F.lit(None).cast(kind))
-    for tables in _tables(items, window):
-        udf = F.pandas_udf(_typed(search(context.broadcast(tables))), kind)
-        result = result.withColumn(column, udf("text", column))
-    return result
+    none = F.lit(None).cast(kind)
+    texts = documents.select("text").where("text is not null")
+    written, last = None, None
+    for tables, full in _tables(items, window):
+        last = context.broadcast(tables)
+        if full:
+            hits = texts.select(F.md5("text").alias("_text"), F.pandas_udf(_typed(search(last)), kind)("text", none).alias("_held"))
+            hits = materialise(hits.where(F.size("_held.words") > 0).dropDuplicates(["_text"]))
+            last.destroy()
+            written = hits if written is None else written.unionByName(hits)
+    udf = F.pandas_udf(_typed(search(last)), kind)
+    if written is None:
+        return documents.withColumn(column, udf("text", none))
+
+    def merged(field: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(f"_held.{field}"))).alias(field)
+
+    held = written.groupBy("_text").agg(F.first("_held.n_words").alias("n_words"), merged("words"), merged("items"))
+    held = held.select("_text", F.struct("n_words", "words", "items").alias("_held"))
+    nothing = F.struct(F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("words"), F.array().cast("array<string>").alias("items"))
+    found = documents.withColumn("_text", F.md5("text")).join(held, "_text", "left")
+    return found.withColumn(column, udf("text", F.coalesce("_held", nothing))).drop("_text", "_held")
 
 
 def _typed(run):

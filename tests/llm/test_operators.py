@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.llm import quality, toxicity
+from pitwall.llm import decontamination, quality, toxicity
 from pitwall.llm.decontamination import find_benchmark, words_of
 from pitwall.llm.labels import labelled_sample
 from pitwall.llm.license_notices import find_licenses
@@ -95,10 +95,16 @@ def test_repeats_are_cut_from_later_documents(documents):
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, _spaced(r.text)) for r in cut.collect()) == sorted(expected)
 
 
-def test_benchmark_words_are_found(spark, documents):
+@pytest.mark.parametrize("lot", [200_000, 5])
+def test_benchmark_words_are_found(spark, documents, monkeypatch, lot):
+    monkeypatch.setattr(decontamination, "PATTERNS_AT_ONCE", lot)
     items = [(1, " ".join(BASE[50:70])), (2, "One"), (3, None), (4, ""), (None, "two words")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for row in find_benchmark(documents, benchmark).collect():
+    result = find_benchmark(documents, benchmark)
+    assert result._jdf.queryExecution().analyzed().toString().count("typed(") == 1
+    rows = result.collect()
+    assert len(rows) == len(ROWS)
+    for row in rows:
         words, hits, names = words_of(row.text), set(), set()
         for item, text in items:
             wanted = words_of(text)
