@@ -3,9 +3,9 @@
 The kernel of two words counts the character subsequences they share, and subsequences with
 gaps count less. So an insult keeps most of its likeness when characters are put in or left
 out. Nystrom landmarks turn the kernel into a space of fixed size, where a linear machine is
-trained on labelled sentences. Only the label of the whole document is known: all words of
-clean documents are clean, while in a toxic one the sentence and word that the machine finds
-worst stand for it, chosen anew in every round.
+trained on single words. Only the label of the whole document is known: all words of clean
+documents are clean, while in a toxic one the words that the machine finds worst stand for
+it, chosen anew in every round. An insult made of several harmless words is not learnt.
 """
 
 from __future__ import annotations
