@@ -16,6 +16,7 @@ from pitwall.llm import quality, toxicity
 from pitwall.llm.decontamination import find_benchmark
 from pitwall.llm.labels import labelled_sample
 from pitwall.llm.license_notices import find_licenses
+from pitwall.llm.manifest import leaf_digest, lower_cased, manifest
 from pitwall.llm.near_duplicates import near_duplicates
 from pitwall.llm.packing import pack
 from pitwall.llm.repeated_passages import cut_repeats
@@ -106,6 +107,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
 
 
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest, proof and verdict of every document; a fifth of them are shown with their text in lower case."""
+    shown = F.when(_remainder(5) == 0, leaf_digest(text=lower_cased())).otherwise(leaf_digest())
+    return manifest(_table(spark, data_dir, "documents"), shown)
+
+
 def _remainder(divisor: int) -> Column:
     """Remainder of the CRC-32 of the id as text; it parts learning from held-out documents."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
