@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import quality, toxicity
+from pitwall.llm.alignment import align
 from pitwall.llm.decontamination import find_benchmark
 from pitwall.llm.labels import labelled_sample
 from pitwall.llm.license_notices import find_licenses
@@ -100,6 +101,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the 50k byte-level tokens of every document line up with its 32k pieces."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align(_table(spark, data_dir, "documents"), *files)[0]
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 50 words that stand in an earlier one."""
     cut = cut_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), 50)
