@@ -10,7 +10,6 @@ that carry the pair's score back to its documents, so a text is encoded only onc
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -20,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +34,18 @@ PLAIN_BYTES = BLOCK // 8
 #: Entries that a task gathers before it writes bitmaps; bounds its memory.
 GATHERED = 4_000_000
 
+#: How byte-level vocabularies part a text before they merge bytes.
+SPLITS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 _ENCODED = "number long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 _POSTINGS = "a long, b long, block long, plane int, documents binary"
 
 
 class Vocabularies(NamedTuple):
-    """Both tokenizers, the bytes of their tokens, and their ids as text with what may follow them."""
+    """Both tokenizers (the first also in a faster form), the bytes of their tokens, and their ids as text with what may follow them."""
 
     first: tokenizers.Tokenizer
+    fast: tiktoken.Encoding
     second: sentencepiece.SentencePieceProcessor
     first_bytes: pa.Array
     second_bytes: pa.Array
@@ -58,22 +62,32 @@ def _byte_letters() -> dict[str, int]:
 
 @lru_cache(maxsize=1)
 def vocabularies(first: bytes, second: bytes) -> Vocabularies:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
     a, b = tokenizers.Tokenizer.from_buffer(first), sentencepiece.SentencePieceProcessor(model_proto=second)
     a.encode_special_tokens = True
-    letters, size = _byte_letters(), max(a.get_vocab().values()) + 1
+    letters, special = _byte_letters(), a.get_added_tokens_decoder()
+    ranks = {bytes(letters[c] for c in token): i for token, i in a.get_vocab().items() if i not in special}
+    fast = tiktoken.Encoding("first", pat_str=SPLITS, mergeable_ranks=ranks, special_tokens={})
+    size = a.get_vocab_size()
     a_bytes = [b""] * size
-    for token, i in a.get_vocab().items():
-        a_bytes[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+    for token, i in ranks.items():
+        a_bytes[i] = token
     pieces = [b.id_to_piece(i) for i in range(b.get_piece_size())]
     b_bytes = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
     labels = [f"{i}{end}" for ends, count in ((",|", size), (",;", len(pieces))) for end in ends for i in range(count)]
-    return Vocabularies(a, b, pa.array(a_bytes, pa.large_binary()), pa.array(b_bytes, pa.large_binary()), pa.array(labels, pa.large_binary()))
+    return Vocabularies(a, fast, b, pa.array(a_bytes, pa.large_binary()), pa.array(b_bytes, pa.large_binary()), pa.array(labels, pa.large_binary()))
+
+
+def _flat(lists: list) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts end to end, and how many each has."""
+    return np.concatenate([np.zeros(0, np.int64), *[np.asarray(ids, np.int64) for ids in lists]]), np.array([len(ids) for ids in lists])
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter((i for ids in lists for i in ids), np.int64, int(counts.sum())), counts
+def first_ids(text: str, v: Vocabularies) -> list[int] | np.ndarray:
+    """Ids of the first tokenizer. The fast form gives up on very long white space, where the other takes over."""
+    try:
+        return v.fast.encode_to_numpy(text, disallowed_special=())
+    except ValueError:
+        return v.first.encode(text, add_special_tokens=False).ids
 
 
 def _joined(table: pa.Array, ids: np.ndarray) -> tuple[memoryview, np.ndarray]:
@@ -102,7 +116,7 @@ def align_texts(texts: list[str | None], v: Vocabularies) -> Aligned:
     Texts that are null or empty, or that a tokenizer doesn't give back byte for byte, have no tokens.
     """
     spaced = [f" {t}" if t else "" for t in texts]
-    a, n_a = _flat([e.ids for e in v.first.encode_batch_fast(spaced, add_special_tokens=False)])
+    a, n_a = _flat([first_ids(text, v) for text in spaced])
     b, n_b = _flat(v.second.encode([t or "" for t in texts], num_threads=1))
     whole = np.zeros(len(texts), bool)
     (a_data, a_at), (b_data, b_at) = _joined(v.first_bytes, a), _joined(v.second_bytes, b)
@@ -284,7 +298,7 @@ def pair_counts(postings: DataFrame) -> DataFrame:
 
 
 def align(documents: DataFrame, first_file: str, second_file: str) -> tuple[DataFrame, DataFrame]:
-    """Align the tokens of a byte-level BPE (``tokenizers`` file) with those of a sentencepiece model.
+    """Align the tokens of a byte-level BPE (``tokenizers`` file, ids in order of merging) with those of a sentencepiece model.
 
     Both tokenizers see a space before the text. Reads ``doc_id`` and ``text`` and returns
     two tables. The first has a row per document: ``doc_id``, tokens ``n_a`` and ``n_b``, ``n_groups`` (parts

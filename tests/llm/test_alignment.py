@@ -94,6 +94,12 @@ def test_bitmaps_give_back_places_and_times():
     assert pa.types.is_binary(batch["documents"].type)
 
 
+def test_long_white_space_is_encoded():
+    v = alignment.vocabularies(*[open(file, "rb").read() for file in FILES])
+    text = "a" + " " * 300_000 + "\n\t" * 300_000 + "b"
+    assert list(alignment.first_ids(text, v)) == v.first.encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents(spark):
     result, pairs = alignment.align(spark.createDataFrame([], "doc_id long, text string"), *FILES)
     assert result.count() == pairs.count() == 0
