@@ -19,6 +19,7 @@ from pitwall.llm.labels import labelled_sample
 from pitwall.llm.license_notices import find_licenses
 from pitwall.llm.manifest import leaf_digest, lower_cased, manifest
 from pitwall.llm.near_duplicates import near_duplicates
+from pitwall.llm.ngram_join import ngram_components
 from pitwall.llm.packing import pack
 from pitwall.llm.repeated_passages import cut_repeats
 from pitwall.llm.sharding import place
@@ -94,6 +95,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(_table(spark, data_dir, "documents"), shingle_words=2, percent=80)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that links of 85 % equal four-word runs connect; no link is missed."""
+    return ngram_components(_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document under the 32k piece vocabulary, with a fresh count cache."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
