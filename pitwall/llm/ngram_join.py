@@ -10,7 +10,7 @@ expanded to the documents in it and verified on full sets.
   wanted share allows has no partner. That shows already on a fixed part of all shingles,
   so most documents need no further step.
 - Only connected groups of documents are wanted. First every document is verified against
-  the head of its group, and every group against the fullest one on each shingle. Later only
+  the head of its group and the fullest group on each shingle of its prefix. Later only
   pairs that are not connected yet are expanded, so a large cluster costs no pairs within it.
 """
 
@@ -135,9 +135,10 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     fullest = entries.groupBy("shingle").agg(F.max(F.struct((F.col("rest") / F.col("n")).alias("share"), "group", "n", "rest")).alias("hub"))
     fullest = fullest.select("shingle", "hub.group", "hub.n", "hub.rest")
     near = entries.alias("l").join(fullest.alias("r"), "shingle").where(F.expr("l.group <> r.group") & _may_agree("l", "r", percent))
-    stars = near.select(F.col("l.group").alias("a"), F.col("r.group").alias("b"))
+    near = near.select(F.col("l.group").alias("group"), F.col("r.group").alias("b")).distinct()
+    stars = grouped.join(near, "group").select(F.col("node").alias("a"), "b")
     stars = stars.unionByName(grouped.where("node <> group").select(F.col("node").alias("a"), F.col("group").alias("b")))
-    first = materialise(_verified(stars.distinct(), sets, percent))
+    first = materialise(_verified(stars, sets, percent))
 
     joined = components(first)
     placed = grouped.join(joined, "node", "left").select("node", "group", F.coalesce("component", "node").alias("component"))
