@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dim_drivers(stg_qualifying: DataFrame) -> DataFrame:
-    """Every distinct (id, code, name) seen in qualifying. A renamed driver gives two
-    rows, which the uniqueness check then reports."""
+def dim_drivers(stg_qualifying: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every distinct (id, code, name) seen in qualifying, in all or ``by`` some columns. A
+    renamed driver gives two rows, which the uniqueness check then reports."""
     return (
         stg_qualifying.where(F.col("driver_id").isNotNull())
-        .select("driver_id", "driver_code", "driver_name")
+        .select(*by, "driver_id", "driver_code", "driver_name")
         .distinct()
     )
 
 
-def dim_constructors(stg_qualifying: DataFrame) -> DataFrame:
+def dim_constructors(stg_qualifying: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         stg_qualifying.where(F.col("constructor_id").isNotNull())
-        .select("constructor_id", "constructor_name")
+        .select(*by, "constructor_id", "constructor_name")
         .distinct()
     )
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.durations import is_unparsed, lap_time_ms, pit_duration_ms
+from pitwall.operators.dimensions import dim_constructors, dim_drivers
 from pitwall.operators.staging import parsed_records
-from pitwall.schemas import PAIRING, PIT_STOP_RECORD, QUALIFYING_RECORD, WEEKEND
+from pitwall.schemas import PAIRING, PIT_STOP_RECORD, QUALIFYING_RECORD, SEASON, WEEKEND
 
 # Declared not-null checks: table -> columns (31 in all).
 NOT_NULL_CHECKS: dict[str, tuple[str, ...]] = {
@@ -100,10 +101,41 @@ def run_data_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def may_publish(report: DataFrame) -> bool:
-    """Whether every check of a report passed, but for the codes of recaps: a driver may
-    lack a code, and the recap of such a pairing is served like the others."""
-    codes = [f"not_null:mart_season_narrative.driver_{i}_code" for i in (1, 2)]
-    return report.where(~F.col("passed") & ~F.col("check_name").isin(codes)).isEmpty()
+    """Whether every check of a report passed."""
+    return report.where(~F.col("passed")).isEmpty()
+
+
+def season_failures(tables: Mapping[str, DataFrame], seasons: DataFrame) -> DataFrame:
+    """The blocking checks of every series-season that fail, with the number of ``failures``.
+
+    A season answers for its own rows: drivers and teams are those of its own qualifying,
+    so a driver who was renamed between seasons repeats in none of them. The status lookup
+    belongs to no season; its failures count for each of ``seasons``.
+    """
+    own = {
+        **tables,
+        "dim_drivers": dim_drivers(tables["stg_qualifying"], SEASON),
+        "dim_constructors": dim_constructors(tables["stg_qualifying"], SEASON),
+    }
+    parts = []
+    for table, columns in NOT_NULL_CHECKS.items():
+        if table != "dim_dnf_status":
+            nulls = [F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(columns)]
+            stack = ", ".join(f"'not_null:{table}.{c}', c{i}" for i, c in enumerate(columns))
+            counts = own[table].groupBy(*SEASON).agg(*nulls)
+            parts.append(counts.selectExpr(*SEASON, f"stack({len(columns)}, {stack}) AS (check_name, failures)"))
+    for table, key in UNIQUE_CHECKS.items():
+        if table != "dim_dnf_status":
+            repeated = own[table].groupBy(*SEASON, *key).count().where("count > 1").groupBy(*SEASON).agg(F.count("*").alias("failures"))
+            parts.append(repeated.select(*SEASON, F.lit(f"unique:{table}.{'.'.join(key)}").alias("check_name"), "failures"))
+    statuses = tables["dim_dnf_status"].groupBy("status").count()
+    shared = statuses.agg(
+        F.coalesce(F.sum(F.when(F.col("status").isNull(), F.col("count"))), F.lit(0)).alias("not_null:dim_dnf_status.status"),
+        F.count_if(F.col("count") > 1).alias("unique:dim_dnf_status.status"),
+    ).first()
+    checks = [F.struct(F.lit(name).alias("check_name"), F.lit(n).cast("bigint").alias("failures")) for name, n in shared.asDict().items()]
+    parts.append(seasons.select(*SEASON, F.inline(F.array(*checks))))
+    return _union(parts).where("failures > 0")
 
 
 def duration_parse_failures(qualifying_raw: DataFrame, merged_laps: DataFrame, pit_raw: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import cache
 from pathlib import Path
 
 _ROOT = Path(__file__).parent
-_FOLDERS = ("sources", "operators")
+_FOLDERS = ("sources", "operators", "plans")
 
 
 @cache

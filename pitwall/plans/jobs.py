@@ -9,6 +9,8 @@ back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ from pitwall.functions import ntz_literal
 from pitwall.operators import narratives as nar
 from pitwall.operators import quality, reviews, serving
 from pitwall.operators import marts as mart_ops
-from pitwall.plans import refresh
-from pitwall.plans.build import BUILT_TABLES, Build
-from pitwall.schemas import WEEKEND
+from pitwall.plans import published, refresh
+from pitwall.plans.build import BUILT_TABLES, MART_TABLES, Build
+from pitwall.schemas import SEASON, WEEKEND
 from pitwall.session import run_folder
 from pitwall.sources import feeds, landing, requests, seed, sessions
 from pitwall.sources.tables import FEED_TABLES, Tables, table_path
@@ -241,8 +243,21 @@ def incremental_mart_refresh(spark, data_dir):
     return refresh.incremental_mart_refresh(tables, cutoff, marts_root)
 
 
+def publish_checked_seasons(spark, data_dir):
+    """Build all tables and publish the marts of every season that passes its checks."""
+    return published.publish_checked_seasons(spark, Tables(spark, data_dir), run_folder(spark, "publish"))
+
+
 def publish_marts(spark, data_dir):
-    return refresh.publish_marts(spark, Tables(spark, data_dir), run_folder(spark, "publish"))
+    """Publish the marts whole and return what readers then find: seasons and rows of each."""
+    root = run_folder(spark, "publish")
+    published.publish_marts(spark, Tables(spark, data_dir), root)
+    marts = published.PublishedMarts(spark, root)
+    counts = [
+        marts.table(name).agg(F.count_distinct(*SEASON).alias("seasons"), F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "*")
+        for name in MART_TABLES
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ---- recaps ----------------------------------------------------------------------
@@ -528,7 +543,7 @@ def plan_reloads(spark, data_dir):
     """Gaps in the landed feeds as of the day of the latest landing."""
     b = _build(spark, data_dir)
     landed = {name: b.tables[feed.table] for name, feed in feeds.FEEDS.items() if name != "schedule"}
-    as_of = refresh.latest_fetch(b.tables, (*FEED_TABLES, "lap_timings")).date()
+    as_of = refresh.latest_fetch(b.tables).date()
     return reviews.plan_reloads(b.stg_schedule, landed, b.tables["lap_timings"], as_of)
 
 

@@ -219,24 +219,10 @@ def incremental_mart_refresh(tables: Tables, cutoff, marts_root: str) -> DataFra
     return touched
 
 
-def latest_fetch(tables: Tables, names=FEED_TABLES):
+def latest_fetch(tables: Tables, names=(*FEED_TABLES, "lap_timings")):
     """Latest ``fetched_at`` over the tables in ``names`` (one aggregate row)."""
     parts = [tables[name].agg(F.max("fetched_at").alias("m")) for name in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.agg(F.max("m")).first()[0]
-
-
-def publish_marts(spark: SparkSession, tables: Tables, root: str, run_id: str | None = None) -> DataFrame:
-    """Materialise all tables and, if the data checks pass, point readers at the dimensions
-    and marts; returns these with location, row count and whether they were published."""
-    run_id = run_id or uuid.uuid4().hex[:12]
-    folder = f"{root}/runs/{run_id}"
-    validate_status_lookup(tables["status_lookup"])
-    built = materialise_layers(spark, Build(tables), folder)
-    passed = check_and_publish(spark, tables, built, root, folder)
-    rows = [(name, f"{folder}/{name}", built[name].count(), passed) for name in DIMENSION_TABLES + MART_TABLES]
-    return spark.createDataFrame(rows, "table_name string, location string, row_count bigint, published boolean")
-
-
