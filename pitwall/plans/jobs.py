@@ -36,12 +36,10 @@ def _build(spark: SparkSession, data_dir: str) -> Build:
 
 def land_current_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every feed's current response per weekend into a raw table partitioned by
-    feed and weekend (malformed responses quarantined); returns the raw table."""
+    feed and season (malformed responses quarantined); returns the raw table."""
     tables = Tables(spark, data_dir)
     root = run_folder(spark, "land")
-    landing.land_batch(
-        spark, {t: tables[t] for t in FEED_TABLES}, f"{root}/raw", quarantine_path=f"{root}/quarantine"
-    )
+    landing.land_batch({t: tables[t] for t in FEED_TABLES}, f"{root}/raw", quarantine_path=f"{root}/quarantine")
     return landing.read_raw(spark, f"{root}/raw")
 
 

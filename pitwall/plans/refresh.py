@@ -144,7 +144,6 @@ def refresh_round_marts(spark: SparkSession, tables: Tables, root: str, run_id:
     run_id = run_id or uuid.uuid4().hex[:12]
     raw_path = f"{root}/raw"
     landing.land_batch(
-        spark,
         {name: tables[name] for name in FEED_TABLES},
         raw_path,
         quarantine_path=f"{root}/quarantine",

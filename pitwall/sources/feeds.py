@@ -8,7 +8,9 @@ landings never win, and exact repeats count once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,32 +49,42 @@ def is_valid_json(body: Column) -> Column:
 
 
 def examine(landed: DataFrame, feed: Feed) -> DataFrame:
-    """Add ``records`` (the record list as JSON text, as received) and ``n_records``
-    to landed rows of one feed.
+    """Take landed rows of one feed apart: ``records`` (the record list as JSON text, as
+    received), ``n_records``, and for malformed responses the ``reason``.
 
     ``get_json_object`` parses the document through to the end of its root object
     and returns NULL on any syntax error, so a body that is not JSON (a truncated
-    response, say) yields no records; no second, full parse is needed.
+    response, say) yields no records. Only bodies without records are looked at again:
+    they are malformed if they are not JSON or lack the record path. An empty list is not
+    malformed; it is only not usable.
     """
-    records = F.get_json_object("body", feed.records_path)
-    return landed.select(*WEEKEND, "fetched_at", "source_file", records.alias("records")).withColumn(
-        "n_records", F.json_array_length("records")
+    container = F.json_array_length(F.get_json_object("body", feed.container_path))
+    reason = F.when(~is_valid_json(F.col("body")), F.lit("unparsable")).when(container.isNull(), F.lit("no_record_path"))
+    n_records = F.json_array_length("records")
+    return (
+        landed.withColumn("records", F.get_json_object("body", feed.records_path))
+        .withColumn("reason", F.when(n_records.isNull(), reason))
+        .select(F.lit(feed.name).alias("feed"), *WEEKEND, "fetched_at", "source_file", "records", n_records.alias("n_records"), "reason")
     )
 
 
 def current_responses(landed: DataFrame, feed: Feed) -> DataFrame:
-    """One row per weekend that has a usable response: the latest one.
+    """One row per weekend that has a usable response: the latest one."""
+    return latest_usable(examine(landed, feed))
+
+
+def latest_usable(examined: DataFrame) -> DataFrame:
+    """The latest usable response per feed and weekend.
 
     A grouped ``max`` over ``struct(fetched_at, ...)`` picks it; the aggregate is
     partial, so each input partition sends at most one candidate per weekend through
     the shuffle.
     """
-    usable = examine(landed, feed).where(F.col("n_records") > 0)
-    latest = usable.groupBy(*WEEKEND).agg(
+    latest = examined.where(F.col("n_records") > 0).groupBy("feed", *WEEKEND).agg(
         F.max(F.struct("fetched_at", "source_file", "n_records", "records")).alias("c")
     )
     return latest.select(
-        F.lit(feed.name).alias("feed"),
+        "feed",
         *WEEKEND,
         F.col("c.fetched_at").alias("fetched_at"),
         F.col("c.source_file").alias("source_file"),
@@ -86,17 +98,14 @@ def usable_weekends(landed: DataFrame, feed: Feed) -> DataFrame:
     return examine(landed, feed).where(F.col("n_records") > 0).select(*WEEKEND).distinct()
 
 
-def malformed(landed: DataFrame, feed: Feed) -> DataFrame:
-    """Landed rows (repeats kept) whose body is not JSON, or lacks the record path.
+def malformed(examined: DataFrame) -> DataFrame:
+    """Examined rows (repeats kept) whose body is not JSON, or lacks the record path."""
+    return examined.where(F.col("reason").isNotNull()).select("feed", *WEEKEND, "fetched_at", "source_file", "reason")
 
-    An empty list is not malformed; it is only not usable.
-    """
-    valid = is_valid_json(F.col("body"))
-    container = F.json_array_length(F.get_json_object("body", feed.container_path))
-    reason = F.when(~valid, F.lit("unparsable")).when(container.isNull(), F.lit("no_record_path"))
-    return landed.select(
-        F.lit(feed.name).alias("feed"), *WEEKEND, "fetched_at", "source_file", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+
+def examine_all(landed: Mapping[str, DataFrame]) -> DataFrame:
+    """Examined rows of several feeds, given by table name."""
+    return reduce(DataFrame.unionByName, [examine(df, FEED_BY_TABLE[name]) for name, df in landed.items()])
 
 
 def land_current_responses(tables) -> DataFrame:
@@ -109,8 +118,4 @@ def land_current_responses(tables) -> DataFrame:
 
 
 def malformed_responses(tables) -> DataFrame:
-    parts = [malformed(tables[f.table], f) for f in FEEDS.values()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return malformed(examine_all({table: tables[table] for table in FEED_BY_TABLE}))

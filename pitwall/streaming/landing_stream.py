@@ -14,28 +14,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.schemas import FEED_TABLE
-from pitwall.sources import landing
+from pitwall.sources import feeds, landing
 
 
 def feed_streams(spark: SparkSession, sources: Mapping[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
-    """Union of file streams, one per feed table, tagged with the table name.
+    """Union of file streams, one per feed table, each row examined by its feed's rules.
 
     ``sources`` maps feed table name to a Parquet folder or glob of its landed rows.
     """
-    parts = []
-    for table, path in sources.items():
-        reader = spark.readStream.schema(FEED_TABLE)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        parts.append(reader.parquet(path).withColumn("_table", F.lit(table)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    reader = spark.readStream.schema(FEED_TABLE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return feeds.examine_all({table: reader.parquet(path) for table, path in sources.items()})
 
 
 def start_stream_landing(
@@ -53,15 +46,9 @@ def start_stream_landing(
     ``available_now`` processes everything present and stops (a restartable
     catch-up run); otherwise it runs every ``processing_time``.
     """
-    tables = list(sources)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # read the files once for all feeds
-        frames = {t: batch.where(F.col("_table") == t).drop("_table") for t in tables}
-        try:
-            landing.land_batch(spark, frames, raw_path, quarantine_path=quarantine_path, batch_label=str(batch_id))
-        finally:
-            batch.unpersist()
+        landing.land_examined(batch, raw_path, quarantine_path, str(batch_id))
 
     writer = feed_streams(spark, sources, max_files_per_trigger).writeStream.foreachBatch(land).option(
         "checkpointLocation", checkpoint_path
