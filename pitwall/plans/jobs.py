@@ -22,9 +22,10 @@ from pitwall.plans import published, refresh
 from pitwall.plans.build import BUILT_TABLES, MART_TABLES, Build
 from pitwall.schemas import SEASON, WEEKEND
 from pitwall.session import run_folder
-from pitwall.sources import feeds, landing, requests, seed, sessions
+from pitwall.sources import feeds, landing, lap_store, requests, seed, sessions
 from pitwall.sources.tables import FEED_TABLES, Tables, table_path
 from pitwall.streaming.landing_stream import start_stream_landing
+from pitwall.streaming.lap_stream import start_lap_stream
 
 
 def _build(spark: SparkSession, data_dir: str) -> Build:
@@ -98,6 +99,14 @@ def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_raw(spark, f"{root}/raw")
 
 
+def stream_land_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the lap stream until caught up; returns the lap store it maintains."""
+    root = run_folder(spark, "laps")
+    source = table_path(data_dir, "lap_timings")[:-1] + "[t]"
+    start_lap_stream(spark, source, f"{root}/laps", f"{root}/checkpoint").awaitTermination()
+    return lap_store.read_laps(spark, f"{root}/laps")
+
+
 # ---- staging, dimensions, marts --------------------------------------------------
 
 

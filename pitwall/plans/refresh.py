@@ -129,7 +129,9 @@ def check_inputs(built: Mapping[str, DataFrame], tables: Tables) -> dict[str, Da
     return frames
 
 
-def refresh_round_marts(spark: SparkSession, tables: Tables, root: str, run_id: str | None = None) -> DataFrame:
+def refresh_round_marts(
+    spark: SparkSession, tables: Tables, root: str, run_id: str | None = None, lap_store: DataFrame | None = None
+) -> DataFrame:
     """Scheduled run over all landed feeds.
 
     1. Land the current responses into ``<root>/raw`` (merge by weekend) and quarantine
@@ -139,7 +141,9 @@ def refresh_round_marts(spark: SparkSession, tables: Tables, root: str, run_id:
     3. Run the declared data checks on the materialised tables; keep the report there.
     4. Publish (one new entry for all tables) only when every check passes.
 
-    Returns one row per built table with its row count and whether checks passed.
+    With ``lap_store`` (see ``pitwall.sources.lap_store``) laps are taken from there, and the
+    lap pages are not merged again. Returns one row per built table with its row count and
+    whether checks passed.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     raw_path = f"{root}/raw"
@@ -152,6 +156,8 @@ def refresh_round_marts(spark: SparkSession, tables: Tables, root: str, run_id:
     raw = landing.read_raw(spark, raw_path)
     validate_status_lookup(tables["status_lookup"])
     build = Build(tables, raw=raw)
+    if lap_store is not None:
+        build.use(stg_laps=lap_store.select(*build.stg_laps.columns))
     run_folder = f"{root}/runs/{run_id}"
     built = materialise_layers(spark, build, run_folder)
     passed = check_and_publish(spark, tables, built, root, run_folder)
@@ -183,25 +189,23 @@ def build_marts(tables: Tables, names=FEED_MARTS, staging_folder: str | None = N
 def write_marts(marts: Mapping[str, DataFrame], marts_root: str, touched: DataFrame | None = None) -> None:
     """Write marts partitioned by series-season; only partitions present in the
     data are replaced (dynamic partition overwrite). Stored partitions of ``touched``
-    series-seasons that have no rows any more are emptied."""
+    series-seasons that the write left as they were have no rows any more and are emptied."""
     for name, df in marts.items():
         path = f"{marts_root}/{name}"
-        if touched is not None:
-            stored = df.sparkSession.read.schema(df.schema).parquet(path)
-            file = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-            stored = stored.select(*SEASON, file.alias("folder")).distinct().join(touched, SEASON, "left_semi")
-            gone = [r.folder for r in stored.join(df.select(*SEASON), SEASON, "left_anti").select("folder").distinct().collect()]
-        (
-            df.hint("rebalance", *SEASON)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*SEASON)
-            .parquet(path)
-        )
-        for folder in gone if touched is not None else []:
+        before = {} if touched is None else _season_files(df, path, touched)
+        landing.rewrite_partitions(df, path, SEASON)
+        after = {} if touched is None else _season_files(df, path, touched)
+        for folder in {folder for file, folder in before.items() if file in after}:
             df.drop(*SEASON).limit(0).write.mode("overwrite").parquet(folder)
 
 
+def _season_files(df: DataFrame, path: str, seasons: DataFrame) -> dict[str, str]:
+    """Stored files of some series-seasons, and the folder of each."""
+    file = F.col("_metadata.file_path").alias("file")
+    stored = df.sparkSession.read.schema(df.schema).parquet(path).select(*SEASON, file).distinct()
+    return {r.file: r.file.rpartition("/")[0] for r in stored.join(seasons, SEASON, "left_semi").select("file").collect()}
+
+
 def incremental_mart_refresh(tables: Tables, cutoff, marts_root: str) -> DataFrame:
     """Rebuild the feed marts for series-seasons touched after ``cutoff`` only.
 

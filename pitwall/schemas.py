@@ -110,6 +110,21 @@ FEED_TABLE = T.StructType(
     ]
 )
 
+LAP_TABLE = T.StructType(
+    [
+        T.StructField("series_id", S),
+        T.StructField("season", T.IntegerType()),
+        T.StructField("round", T.IntegerType()),
+        T.StructField("circuit_id", S),
+        T.StructField("page_offset", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("lap_number", T.IntegerType()),
+        T.StructField("driver_id", S),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("time", S),
+    ]
+)
+
 RAW_TABLE = T.StructType(
     [
         T.StructField("feed", S),
