@@ -10,9 +10,12 @@ version.
 from __future__ import annotations
 
 import json
+import re
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -242,18 +245,55 @@ def template_recap(prompt: str) -> str:
     return "".join(paras)
 
 
+class Outcomes:
+    """What the generator gave for each prompt of a run, one small file each in a shared folder.
+
+    A file appears complete or not at all, so a task that starts again, or a run that does,
+    takes up finished prompts from here and only repeats the call that was cut off.
+    """
+
+    def __init__(self, folder: str):
+        uri = re.sub("^file:/+", "file:///", folder)
+        self._files, self._folder = fs.FileSystem.from_uri(uri)
+
+    def of(self, prompt_hash: str, prompt: str, generator: Callable[[str], str]) -> tuple[str | None, str | None]:
+        """Text and error for a prompt, from its file or else from the generator."""
+        folder = f"{self._folder}/{prompt_hash[:2]}"
+        path = f"{folder}/{prompt_hash}.json"
+        if self._files.get_file_info(path).type == fs.FileType.File:
+            with self._files.open_input_stream(path) as file:
+                return tuple(json.loads(file.read()))
+        outcome = _attempt(generator, prompt)
+        self._files.create_dir(folder, recursive=True)
+        partial = f"{folder}/.{uuid.uuid4().hex}"
+        with self._files.open_output_stream(partial) as file:
+            file.write(json.dumps(outcome).encode())
+        self._files.move(partial, path)
+        return outcome
+
+
+def _attempt(generator: Callable[[str], str], prompt: str) -> tuple[str | None, str | None]:
+    try:
+        return str(generator(prompt)), None
+    except Exception as exc:
+        return None, f"{type(exc).__name__}: {exc}"
+
+
 def generate_narratives(
     stale_prompts: DataFrame,
     generator: Callable[[str], str] | None = None,
     model_id: str = DEFAULT_MODEL_ID,
     partitions: int | None = None,
+    outcomes: str | None = None,
 ) -> DataFrame:
     """Run the text generator once per stale pairing, on executors.
 
     ``stale_prompts`` has the pairing key, ``prompt`` and ``prompt_hash``. A row whose
     generation raises is returned with outcome 'failed' and the error text; the
     others carry on. ``partitions`` bounds how many generator calls run at once.
-    Task retries may call the generator again, so callers materialise the result once
+    With ``outcomes``, a shared folder of this run, the outcome of each call is kept there before
+    the next one, so neither a retried task nor a restarted run pays for a text twice.
+    Without it they call the generator again, and callers should write the result once
     before reading it twice.
     """
     gen = generator or template_recap
@@ -262,22 +302,15 @@ def generate_narratives(
         rows = rows.repartition(partitions)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = Outcomes(outcomes) if outcomes else None
         for batch in batches:
-            texts, outcomes, errors = [], [], []
-            for prompt in batch["prompt"]:
-                try:
-                    texts.append(str(gen(prompt)))
-                    outcomes.append("generated")
-                    errors.append(None)
-                except Exception as exc:
-                    texts.append(None)
-                    outcomes.append("failed")
-                    errors.append(f"{type(exc).__name__}: {exc}")
+            pairs = zip(batch["prompt_hash"], batch["prompt"], strict=True)
+            found = [kept.of(key, prompt, gen) if kept else _attempt(gen, prompt) for key, prompt in pairs]
             out = batch[K + ["prompt_hash"]].copy()
-            out["narrative_text"] = texts
+            out["narrative_text"] = [text for text, _ in found]
             out["model_id"] = model_id
-            out["outcome"] = outcomes
-            out["error"] = errors
+            out["outcome"] = ["generated" if error is None else "failed" for _, error in found]
+            out["error"] = [error for _, error in found]
             yield out
 
     return rows.mapInPandas(run, GENERATED_SCHEMA)

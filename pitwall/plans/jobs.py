@@ -326,7 +326,7 @@ def _recap_run(spark, data_dir: str, folder: str):
     pairs = nar.narrative_pairings(b.mart_season_summary)
     prompts = refresh.materialise(spark, {"prompts": _prompts(b, pairs)}, folder)["prompts"]
     stale = nar.stale_narratives(prompts, b.tables["recap_cache"])
-    generated = nar.generate_narratives(nar.prompts_for(stale, prompts))
+    generated = nar.generate_narratives(nar.prompts_for(stale, prompts), outcomes=f"{folder}/outcomes")
     path = f"{folder}/generated"
     generated.write.mode("overwrite").parquet(path)
     return b, prompts, stale, spark.read.schema(nar.GENERATED_SCHEMA).parquet(path)

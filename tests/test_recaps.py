@@ -4,7 +4,9 @@ Recap texts and hashes here are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators import narratives as nar
@@ -92,3 +94,28 @@ def test_missing_code_is_cached_after_one_run(spark):
     assert first.count() == 2 and nar.stale_narratives(prompts, first).count() == 0
     again = nar.upsert_narratives(first, written, RUN)
     assert sorted(map(str, again.collect())) == sorted(map(str, first.collect()))
+
+
+def test_a_killed_task_generates_nothing_twice(spark, scratch):
+    prompts = _prompts(_build(spark))
+    rows = [(r.series_id, r.season, r.constructor_id, str(i), "x", f"{i:064d}", f"prompt {i}") for r in prompts.collect()[:1] for i in range(8)]
+    stale = spark.createDataFrame(rows, "series_id string, season int, constructor_id string, driver_1_code string, driver_2_code string, prompt_hash string, prompt string").coalesce(1)
+
+    def generator(prompt):
+        if prompt == "prompt 5" and not os.path.exists(f"{scratch}/killed"):
+            open(f"{scratch}/killed", "w").close()
+            os._exit(1)
+        with open(f"{scratch}/calls", "a") as calls:
+            calls.write(f"{prompt}\n")
+        if prompt == "prompt 2":
+            raise RuntimeError("no answer")
+        return prompt.upper()
+
+    def run():
+        return nar.generate_narratives(stale, generator, outcomes=f"{scratch}/outcomes").collect()
+
+    with pytest.raises(Exception, match="[Ww]orker"):
+        run()
+    found = run()
+    assert sorted(open(f"{scratch}/calls").read().split("\n")[:-1]) == [f"prompt {i}" for i in range(8)]
+    assert [(r.narrative_text, r.outcome) for r in found] == [(None, "failed") if i == 2 else (f"PROMPT {i}", "generated") for i in range(8)]
