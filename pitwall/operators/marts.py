@@ -8,7 +8,7 @@ a fact row without a calendar entry stays, with NULL labels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.pairing import decide, pair_within_group, winning_side
@@ -228,22 +228,27 @@ def mart_lap_pace(stg_laps: DataFrame, stg_results: DataFrame, races: DataFrame)
     """Timed laps of drivers with a result, at most 1.5 x the weekend's median lap.
 
     The median is exact, over the whole field's kept laps of the weekend, computed on
-    integer milliseconds with a partial aggregate; the cut compares integers
+    integer milliseconds; the cut compares integers
     (2 x lap_ms x 2 <= 3 x (2 x median)), so no float rounding moves a lap across it.
-    Joins are left to adaptive execution: a small side is broadcast at run time and
-    a skewed weekend is split.
+
+    Every step needs the laps of a weekend together and nothing more: a weekend's results
+    come as one short list, and its median is a window. So laps are dealt out by
+    weekend once, and later steps on weekends or drivers keep that distribution.
     """
     num, den = LAP_CUT_FACTOR
-    teams = stg_results.select(*WEEKEND, "driver_id", "driver_code", "constructor_id", "constructor_name")
-    laps = (
-        stg_laps.where(F.col("lap_time_s").isNotNull())
-        .withColumn("lap_ms", F.round(F.col("lap_time_s") * 1000).cast("bigint"))
-        .join(teams, WEEKEND + ["driver_id"], "inner")
-    )
-    medians = laps.groupBy(*WEEKEND).agg(
-        F.round(F.percentile(F.col("lap_ms"), F.lit(0.5)) * 2).cast("bigint").alias("median_x2")
+    entry = F.struct("driver_id", "driver_code", "constructor_id", "constructor_name")
+    fields = stg_results.groupBy(*WEEKEND).agg(F.collect_list(entry).alias("field"))
+    laps = stg_laps.where(F.col("lap_time_s").isNotNull()).withColumnRenamed("driver_id", "_driver").join(fields, WEEKEND)
+    laps = laps.select(
+        *WEEKEND,
+        "lap_number",
+        "position",
+        "lap_time_s",
+        F.round(F.col("lap_time_s") * 1000).cast("bigint").alias("lap_ms"),
+        F.inline(F.filter("field", lambda e: e["driver_id"] == F.col("_driver"))),
     )
-    kept = laps.join(medians, WEEKEND, "inner").where(
+    median = F.percentile("lap_ms", F.lit(0.5)).over(Window.partitionBy(*WEEKEND))
+    kept = laps.withColumn("median_x2", F.round(median * 2).cast("bigint")).where(
         F.col("lap_ms") * (2 * den) <= F.col("median_x2") * num
     )
     out = _labels(kept, races)

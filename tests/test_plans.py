@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.functions import ntz_literal
+from pitwall.operators import marts
 from pitwall.plans import jobs, refresh
 from pitwall.plans.build import BUILT_TABLES, MART_TABLES, Build
 from pitwall.sources.seed import InvalidLookup, load_status_seed
@@ -30,6 +31,28 @@ def test_no_cartesian_products_or_python(spark, data_root, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_laps_are_dealt_out_once(spark, scratch):
+    """Without broadcasts, laps, results and races are each shuffled by weekend, and the statistics need no more."""
+    weekend = "series_id string, season int, round int"
+    kinds = (
+        f"{weekend}, lap_number int, driver_id string, position int, lap_time_s double",
+        f"{weekend}, driver_id string, driver_code string, constructor_id string, constructor_name string",
+        f"{weekend}, round_label string, locality string",
+    )
+    for i, kind in enumerate(kinds):
+        spark.createDataFrame([], kind).write.parquet(f"{scratch}/{i}")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        laps = marts.mart_lap_pace(*[spark.read.schema(kind).parquet(f"{scratch}/{i}") for i, kind in enumerate(kinds)])
+        assert [_plan(df).count("Exchange ") for df in (laps, marts.mart_lap_pace_summary(laps))] == [3, 3]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_windows_are_partitioned(spark, data_root):
     plan = _plan(jobs.race_h2h_cumulative(spark, f"{data_root}/sf0.001"))
     assert "SinglePartition" not in plan
