@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.durations import is_unparsed, lap_time_ms, pit_duration_ms
@@ -68,6 +68,18 @@ def check_not_null(tables: Mapping[str, DataFrame], checks: Mapping[str, tuple[s
     return _union(parts).select("table_name", "column_name", F.col("failures").cast("bigint"))
 
 
+def write_counts(table: str) -> list[Column]:
+    """What to count while a table is written: its rows, and NULLs in its declared not-null columns."""
+    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in NOT_NULL_CHECKS.get(table, ())]
+    return [F.count(F.lit(1)).alias("rows"), *nulls]
+
+
+def counted_not_null(spark: SparkSession, counts: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    """The rows of ``check_not_null`` from counts taken while the tables were written."""
+    rows = [(table, c, counts[table][c]) for table, columns in NOT_NULL_CHECKS.items() for c in columns]
+    return spark.createDataFrame(rows, "table_name string, column_name string, failures bigint")
+
+
 def duplicate_keys(df: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
     """Key values held by more than one row, as ``a|b|...`` text (NULL as 'NULL')."""
     text = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in key])
@@ -87,9 +99,11 @@ def check_unique(
     return _union([duplicate_keys(tables[t], t, key) for t, key in checks.items()])
 
 
-def run_data_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All blocking checks as (check_name, failures, passed)."""
-    nn = check_not_null(tables).select(
+def run_data_checks(tables: Mapping[str, DataFrame], counts: Mapping[str, Mapping[str, int]] | None = None) -> DataFrame:
+    """All blocking checks as (check_name, failures, passed). With ``counts`` of the tables'
+    writing (see ``write_counts``), only the keys that must be unique are read."""
+    spark = next(iter(tables.values())).sparkSession
+    nn = (check_not_null(tables) if counts is None else counted_not_null(spark, counts)).select(
         F.concat(F.lit("not_null:"), F.col("table_name"), F.lit("."), F.col("column_name")).alias("check_name"),
         "failures",
     )

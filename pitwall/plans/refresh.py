@@ -12,7 +12,7 @@ import time
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,16 +44,23 @@ def _partition_columns(name: str, df: DataFrame) -> list[str]:
     return []
 
 
-def write_table(df: DataFrame, path: str, name: str | None = None) -> None:
+def write_table(df: DataFrame, path: str, name: str | None = None) -> dict[str, int]:
     """Write a built table to a fresh folder (static overwrite: the folder is
-    new, so nothing needs per-partition replacement)."""
-    parts = _partition_columns(name or path.rstrip("/").rsplit("/", 1)[-1], df)
+    new, so nothing needs per-partition replacement).
+
+    Returns what was counted while writing: its ``rows``, and the NULLs of every column
+    that is declared not null.
+    """
+    name = name or path.rstrip("/").rsplit("/", 1)[-1]
+    parts = _partition_columns(name, df)
     if parts:
         df = df.hint("rebalance", *parts)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    counted = Observation()
+    writer = df.observe(counted, *quality.write_counts(name)).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(path)
+    return counted.get
 
 
 def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -61,20 +68,30 @@ def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def materialise(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+Counts = dict[str, dict[str, int]]
+
+
+def materialise(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, counts: Counts | None = None
+) -> dict[str, DataFrame]:
     """Write each table below ``folder`` and return DataFrames over the written files.
 
     Later steps read these files instead of recomputing the lineage, and they
-    survive the loss of the executors that computed them.
+    survive the loss of the executors that computed them. ``counts`` takes what
+    ``write_table`` counts for each.
     """
     out = {}
     for name, df in tables.items():
-        write_table(df, f"{folder}/{name}")
+        counted = write_table(df, f"{folder}/{name}")
+        if counts is not None:
+            counts[name] = counted
         out[name] = read_written(spark, f"{folder}/{name}", df)
     return out
 
 
-def materialise_layers(spark: SparkSession, build: Build, folder: str, names=BUILT_TABLES) -> dict[str, DataFrame]:
+def materialise_layers(
+    spark: SparkSession, build: Build, folder: str, names=BUILT_TABLES, counts: Counts | None = None
+) -> dict[str, DataFrame]:
     """Build and write the tables in ``names`` layer by layer.
 
     Each layer is computed from the written files of the layers before it, so no
@@ -87,7 +104,7 @@ def materialise_layers(spark: SparkSession, build: Build, folder: str, names=BUI
         todo = [n for n in layer if n in wanted or any(_needs(m, n) for m in wanted)]
         if not todo:
             continue
-        written = materialise(spark, {n: build.table(n) for n in todo}, folder)
+        written = materialise(spark, {n: build.table(n) for n in todo}, folder, counts)
         build.use(**written)
         out.update(written)
     return {n: out[n] for n in names}
@@ -113,10 +130,18 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(entries.agg(F.max_by("location", "published_at")).first()[0])
 
 
-def check_and_publish(spark: SparkSession, tables: Tables, built: Mapping[str, DataFrame], root: str, folder: str) -> bool:
+def check_and_publish(
+    spark: SparkSession,
+    tables: Tables,
+    built: Mapping[str, DataFrame],
+    root: str,
+    folder: str,
+    counts: Counts | None = None,
+) -> bool:
     """Run the data checks on built tables, keep the report in ``folder``, and publish the
-    dimensions and marts if they pass. Returns whether they did."""
-    quality.run_data_checks(check_inputs(built, tables)).write.parquet(f"{folder}/_checks")
+    dimensions and marts if they pass. Returns whether they did. With the ``counts`` of their
+    writing, the tables are not read again for NULLs."""
+    quality.run_data_checks(check_inputs(built, tables), counts).write.parquet(f"{folder}/_checks")
     passed = quality.may_publish(spark.read.parquet(f"{folder}/_checks"))
     if passed:
         set_current(spark, root, {name: f"{folder}/{name}" for name in DIMENSION_TABLES + MART_TABLES})
@@ -159,10 +184,10 @@ def refresh_round_marts(
     if lap_store is not None:
         build.use(stg_laps=lap_store.select(*build.stg_laps.columns))
     run_folder = f"{root}/runs/{run_id}"
-    built = materialise_layers(spark, build, run_folder)
-    passed = check_and_publish(spark, tables, built, root, run_folder)
-    counts = [(name, built[name].count(), passed) for name in BUILT_TABLES]
-    return spark.createDataFrame(counts, REPORT_SCHEMA)
+    counts: Counts = {}
+    built = materialise_layers(spark, build, run_folder, counts=counts)
+    passed = check_and_publish(spark, tables, built, root, run_folder, counts)
+    return spark.createDataFrame([(name, counts[name]["rows"], passed) for name in BUILT_TABLES], REPORT_SCHEMA)
 
 
 def touched_seasons(tables: Tables, cutoff) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.functions import ntz_literal
-from pitwall.operators import marts
+from pitwall.operators import marts, quality
 from pitwall.plans import jobs, refresh
 from pitwall.plans.build import BUILT_TABLES, MART_TABLES, Build
 from pitwall.sources.seed import InvalidLookup, load_status_seed
@@ -127,3 +127,16 @@ def test_seasons_without_rows_are_emptied(spark, scratch):
 def test_invalid_status_lookup_is_rejected(spark, rows):
     with pytest.raises(InvalidLookup):
         load_status_seed(spark.createDataFrame(rows, "status string, category string"))
+
+
+def test_nulls_are_counted_while_writing(spark, data_root, scratch):
+    tables = Tables(spark, f"{data_root}/sf0.001")
+    build, counts = Build(tables), {}
+    missing = F.when(F.col("round") > 3, F.col("driver_id")).alias("driver_id")
+    build.use(stg_qualifying=build.stg_qualifying.withColumn("driver_id", missing))
+    built = refresh.materialise_layers(spark, build, scratch, counts=counts)
+    dimensions = {name: built[name] for name in quality.UNIQUE_CHECKS}
+    counted, read = quality.run_data_checks(dimensions, counts), quality.run_data_checks(built)
+    assert spark_rows(counted) == spark_rows(read)
+    assert counted.where("check_name = 'not_null:stg_qualifying.driver_id' AND failures > 0").count() == 1
+    assert {name: df.count() for name, df in built.items()} == {name: counts[name]["rows"] for name in built}
