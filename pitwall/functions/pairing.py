@@ -22,15 +22,20 @@ def pair_within_group(
     """Every two distinct rows of a group form one pair, side 1 holding the smaller
     ``order_column``. A lone row forms none; three rows form three pairs.
 
-    The result has the group keys plus ``d1`` and ``d2`` structs of ``side_columns``.
-    It is an equi-join on the group keys with a ``<`` residual, which Spark runs as
-    a sort-merge (or, for a small side, broadcast) join; nothing is cartesian.
+    The result has the group keys plus ``d1`` and ``d2`` structs of ``side_columns``. Rows
+    with a NULL key belong to no group.
+
+    Groups are teams in a weekend, so a few rows: each becomes one short list and is paired
+    inside it. That reads the rows once, and needs no shuffle where a weekend's rows already
+    lie together, as they do after its response was picked.
     """
-    left = df.select(*group_keys, F.struct(*side_columns).alias("d1"))
-    right = df.select(*group_keys, F.struct(*side_columns).alias("d2"))
-    return left.join(right, list(group_keys), "inner").where(
-        F.col(f"d1.{order_column}") < F.col(f"d2.{order_column}")
-    )
+    peers = df.dropna(subset=list(group_keys)).groupBy(*group_keys).agg(F.collect_list(F.struct(*side_columns)).alias("_peers"))
+
+    def pairs_of(one: Column) -> Column:
+        behind = F.filter("_peers", lambda other: one[order_column] < other[order_column])
+        return F.transform(behind, lambda other: F.struct(one.alias("d1"), other.alias("d2")))
+
+    return peers.select(*group_keys, F.inline(F.flatten(F.transform("_peers", pairs_of))))
 
 
 def decide(

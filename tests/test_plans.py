@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.functions import ntz_literal
+from pitwall.functions.pairing import pair_within_group
 from pitwall.operators import marts, quality
 from pitwall.plans import jobs, refresh
 from pitwall.plans.build import BUILT_TABLES, MART_TABLES, Build
+from pitwall.schemas import WEEKEND
 from pitwall.sources.seed import InvalidLookup, load_status_seed
 from pitwall.sources.tables import Tables
 from tests.compare import spark_rows
@@ -53,6 +55,16 @@ def test_laps_are_dealt_out_once(spark, scratch):
             spark.conf.set(name, value)
 
 
+def test_teammates_pair_without_a_join(spark):
+    """Rows of one weekend that lie together are paired where they are."""
+    rows = [("s", 2030, 1, team, driver) for team, driver in (("n", "b"), ("n", "a"), ("n", "c"), ("n", None), ("t", "d"), (None, "e"), (None, "f"))]
+    together = spark.createDataFrame(rows, "series_id string, season int, round int, team string, driver_id string").repartition(4, *WEEKEND)
+    pairs = pair_within_group(together, [*WEEKEND, "team"], ["driver_id"])
+    assert sorted((r.team, r.d1.driver_id, r.d2.driver_id) for r in pairs.collect()) == [("n", "a", "b"), ("n", "a", "c"), ("n", "b", "c")]
+    plan = _plan(pairs)
+    assert "Join" not in plan and plan.split("Initial Plan")[-1].count("Exchange ") == 1
+
+
 def test_windows_are_partitioned(spark, data_root):
     plan = _plan(jobs.race_h2h_cumulative(spark, f"{data_root}/sf0.001"))
     assert "SinglePartition" not in plan
