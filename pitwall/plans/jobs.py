@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import ntz_literal
 from pitwall.operators import narratives as nar
-from pitwall.operators import quality, reviews, serving
+from pitwall.operators import dimensions, quality, reviews, serving
 from pitwall.operators import marts as mart_ops
 from pitwall.plans import published, refresh
 from pitwall.plans.build import BUILT_TABLES, MART_TABLES, Build
@@ -142,6 +142,11 @@ def dim_drivers(spark, data_dir):
     return _build(spark, data_dir).dim_drivers
 
 
+def driver_registry(spark, data_dir):
+    b = _build(spark, data_dir)
+    return dimensions.driver_registry(b.stg_qualifying, b.stg_results, b.stg_sprint_results, b.stg_driver_standings)
+
+
 def dim_constructors(spark, data_dir):
     return _build(spark, data_dir).dim_constructors
 

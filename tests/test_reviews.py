@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from pitwall.operators import reviews
+from pitwall.operators.dimensions import driver_registry
 from pitwall.plans.build import Build
 from tests import feeds_builder as fb
 from tests.test_golden import ALDER, BIRCH, NORTH, cal, collect, results_row
@@ -64,3 +65,14 @@ def test_ratings_link_drivers_through_shared_teammates(spark):
     wanted = {"a": ("a", 2, -500 / 3), "b": ("a", 3, 100 / 3), "c": ("a", 1, 400 / 3), "x": ("x", 1, 25), "y": ("x", 1, -25)}
     assert ratings == {name: (group, n, pytest.approx(value)) for name, (group, n, value) in wanted.items()}
     assert reviews.driver_ratings(pairs.limit(0)).isEmpty()
+
+
+def test_one_name_and_code_per_driver(spark):
+    """Names are made up for the test."""
+    seen = [("zoe", "HAL", "Zoë Halberg")] * 4 + [("zoe", "ZOE", "Zoë Halberg ")] * 2 + [("zoe", None, "Zoe Halberg")]
+    seen += [("tie", "B", "b b"), ("tie", "A", "a a "), ("none", None, None), (None, "X", "x x")]
+    rows = spark.createDataFrame(seen, "driver_id string, driver_code string, driver_name string")
+    one, other = rows.where("driver_code <=> 'HAL'"), rows.where("NOT driver_code <=> 'HAL'")
+    found = {r.driver_id: tuple(r)[1:] for r in driver_registry(one, other).collect()}
+    assert found["zoe"] == ("Zoë Halberg", "HAL", ["Zoe Halberg", "Zoë Halberg "])
+    assert found["tie"] == ("a a", "A", ["a a ", "b b"]) and found["none"] == (None, None, []) and len(found) == 3
