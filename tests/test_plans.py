@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import ntz_literal
 from pitwall.functions.pairing import pair_within_group
-from pitwall.operators import marts, quality
+from pitwall.operators import marts, quality, staging
 from pitwall.plans import jobs, refresh
 from pitwall.plans.build import BUILT_TABLES, MART_TABLES, Build
-from pitwall.schemas import WEEKEND
+from pitwall.schemas import LAP_TABLE, WEEKEND
+from pitwall.sources.laps import flatten_lap_pages
 from pitwall.sources.seed import InvalidLookup, load_status_seed
 from pitwall.sources.tables import Tables
 from tests.compare import spark_rows
@@ -55,6 +56,26 @@ def test_laps_are_dealt_out_once(spark, scratch):
             spark.conf.set(name, value)
 
 
+def test_merged_laps_are_not_dealt_out_again(spark, scratch):
+    """From landed pages to pace statistics, laps go through one shuffle and one sort; results and races bring the other shuffles."""
+    weekend = "series_id string, season int, round int"
+    spark.createDataFrame([], LAP_TABLE).write.parquet(f"{scratch}/pages")
+    spark.createDataFrame([], f"{weekend}, driver_id string, driver_code string, constructor_id string, constructor_name string").write.parquet(f"{scratch}/results")
+    spark.createDataFrame([], f"{weekend}, round_label string, locality string").write.parquet(f"{scratch}/races")
+    pages, results, races = (spark.read.parquet(f"{scratch}/{name}") for name in ("pages", "results", "races"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        pace = marts.mart_lap_pace(staging.stg_laps(flatten_lap_pages(pages)), results, races)
+        plan = _plan(marts.mart_lap_pace_summary(pace))
+        assert (plan.count("Exchange "), plan.count("Sort ")) == (3, 3)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_teammates_pair_without_a_join(spark):
     """Rows of one weekend that lie together are paired where they are."""
     rows = [("s", 2030, 1, team, driver) for team, driver in (("n", "b"), ("n", "a"), ("n", "c"), ("n", None), ("t", "d"), (None, "e"), (None, "f"))]
