@@ -129,6 +129,50 @@ def test_incremental_refresh_equals_full_rebuild(spark, data_root, scratch):
         assert spark_rows(stored) == spark_rows(df), name
 
 
+def test_pace_statistics_take_laps_where_the_pace_mart_left_them(spark, data_root, scratch, monkeypatch):
+    """Rebuilding marts merges laps once; both pace marts read the kept result, and its summary shuffles nothing."""
+    plans, write = {}, refresh.landing.rewrite_partitions
+
+    def noted(df, path, columns):
+        plans[path.rsplit("/", 1)[-1]] = _plan(df)
+        write(df, path, columns)
+
+    monkeypatch.setattr(refresh.landing, "rewrite_partitions", noted)
+    refresh.rebuild_marts(Tables(spark, f"{data_root}/sf0.001"), scratch)
+    for name in ("mart_lap_pace", "mart_lap_pace_summary"):
+        above, kept, _ = plans[name].partition("InMemoryTableScan")
+        assert kept and "Exchange" not in above, name
+    pace = Build(Tables(spark, f"{data_root}/sf0.001")).mart_lap_pace_summary
+    assert "InMemoryTableScan" not in _plan(pace)
+
+
+def test_rows_of_untouched_seasons_are_dropped_where_they_are_read(spark, data_root, scratch, monkeypatch):
+    tables, narrowed = Tables(spark, f"{data_root}/sf0.001"), []
+    monkeypatch.setattr(refresh, "rebuild_marts", lambda inputs, *_: narrowed.append(inputs))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        refresh.incremental_mart_refresh(tables, refresh.latest_fetch(tables) - dt.timedelta(days=60), scratch)
+        assert "hashpartitioning" not in _plan(narrowed[0]["lap_timings"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_build_keeps_laps_only_while_it_runs(spark, data_root, scratch, monkeypatch):
+    plans, write = {}, refresh.write_table
+
+    def noted(df, path, name=None):
+        plans[path.rsplit("/", 1)[-1]] = _plan(df)
+        return write(df, path, name)
+
+    monkeypatch.setattr(refresh, "write_table", noted)
+    build = Build(Tables(spark, f"{data_root}/sf0.001"))
+    built = refresh.materialise_layers(spark, build, scratch)
+    above, kept, _ = plans["mart_lap_pace_summary"].partition("InMemoryTableScan")
+    assert kept and "Exchange" not in above
+    assert build.mart_lap_pace is built["mart_lap_pace"] and "InMemoryTableScan" not in _plan(build.mart_lap_pace)
+
+
 def _distinct_drivers(tables: Tables) -> dict:
     """Built tables of the sample, with one row per driver id, as clean input has."""
     built = {name: Build(tables).table(name) for name in BUILT_TABLES}
