@@ -13,6 +13,7 @@ from pitwall.operators import marts, quality, staging
 from pitwall.plans import jobs, refresh
 from pitwall.plans.build import BUILT_TABLES, MART_TABLES, Build
 from pitwall.schemas import LAP_TABLE, WEEKEND
+from pitwall.sources import laps as lap_pages
 from pitwall.sources.laps import flatten_lap_pages
 from pitwall.sources.seed import InvalidLookup, load_status_seed
 from pitwall.sources.tables import Tables
@@ -56,6 +57,15 @@ def test_laps_are_dealt_out_once(spark, scratch):
             spark.conf.set(name, value)
 
 
+def test_more_laps_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    """However well laps compress, a task gets only as many as it can sort in memory."""
+    monkeypatch.setattr(lap_pages, "LAPS_PER_TASK", 50, raising=False)
+    day = dt.datetime(2024, 1, 1)
+    pages = [("s", 2024, lap % 100, "c", 0, day, lap, "d", 1, "1:20.000") for lap in range(1000)]
+    merged = flatten_lap_pages(spark.createDataFrame(pages, LAP_TABLE))
+    assert merged.rdd.getNumPartitions() == 20 and merged.count() == 1000
+
+
 def test_merged_laps_are_not_dealt_out_again(spark, scratch):
     """From landed pages to pace statistics, laps go through one shuffle and one sort; results and races bring the other shuffles."""
     weekend = "series_id string, season int, round int"
