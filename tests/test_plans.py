@@ -12,7 +12,7 @@ from pitwall.functions.pairing import pair_within_group
 from pitwall.operators import marts, quality, staging
 from pitwall.plans import jobs, refresh
 from pitwall.plans.build import BUILT_TABLES, MART_TABLES, Build
-from pitwall.schemas import LAP_TABLE, WEEKEND
+from pitwall.schemas import FEED_TABLE, LAP_TABLE, WEEKEND
 from pitwall.sources import laps as lap_pages
 from pitwall.sources.laps import flatten_lap_pages
 from pitwall.sources.seed import InvalidLookup, load_status_seed
@@ -227,3 +227,26 @@ def test_nulls_are_counted_while_writing(spark, data_root, scratch):
     assert spark_rows(counted) == spark_rows(read)
     assert counted.where("check_name = 'not_null:stg_qualifying.driver_id' AND failures > 0").count() == 1
     assert {name: df.count() for name, df in built.items()} == {name: counts[name]["rows"] for name in built}
+
+
+def test_more_series_do_not_make_more_files(spark, scratch):
+    """Files follow the amount of data: many small series share those of a season, in order."""
+    seasons = [(f"series-{n:03}", season) for n in range(100) for season in (2030, 2031)]
+    rows = spark.createDataFrame(seasons, "series_id string, season int").repartition(7)
+    assert refresh.write_table(rows, f"{scratch}/mart_example")["rows"] == 200
+    written = spark.read.parquet(f"{scratch}/mart_example")
+    assert len(written.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+    found = written.select(F.input_file_name().alias("file"), "series_id", "season").collect()
+    assert sorted((r.series_id, r.season) for r in found) == seasons
+    for file in {r.file for r in found}:
+        series = [r.series_id for r in found if r.file == file]
+        assert "/season=203" in file and series == sorted(series)
+
+
+def test_raw_responses_of_a_season_share_files(spark, scratch):
+    body = '{"MRData": {"RaceTable": {"Races": [{"Results": [{}]}]}}}'
+    day = dt.datetime(2030, 1, 1)
+    landed = spark.createDataFrame([(f"series-{n:03}", 2030, 1, day, "f", body) for n in range(50)], FEED_TABLE)
+    assert refresh.landing.land_batch({"race_result_feed": landed}, f"{scratch}/raw") == 50
+    stored = refresh.landing.read_raw(spark, f"{scratch}/raw")
+    assert stored.count() == 50 and len(stored.inputFiles()) == 1

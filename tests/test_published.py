@@ -69,5 +69,7 @@ def test_a_chosen_pairing_reads_one_season(spark, scratch):
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     plan = found._jdf.queryExecution().explainString(mode).splitlines()
     filters = [line for line in plan if line.startswith("PartitionFilters")]
-    assert filters and all("series_id#" in f and "= 2030)" in f for f in filters)
+    assert filters and all("= 2030)" in f for f in filters)
+    pushed = [line for line in plan if line.startswith("PushedFilters")]
+    assert len(pushed) == len(filters) and all(f"EqualTo(series_id,{fb.SERIES})" in f for f in pushed)
     assert spark_rows(found) == spark_rows(serving.race_stats(everything.table("mart_race_h2h")).where(F.col("season") == 2030))
